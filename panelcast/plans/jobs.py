@@ -20,6 +20,7 @@ from panelcast.sources.store import (fingerprint, overwrite_buckets, read_compan
 from panelcast.sources.tables import (MEASURES, check_unique_dates, load_company_measures, load_company_returns,
                                       load_holidays, load_late_returns, load_market_returns)
 from panelcast.operators.resample import resample
+from panelcast.plans.daily import _B, _bins_sql, _rolling_sql
 
 LOOKUP_COMPANY = 100004242
 
@@ -147,4 +148,97 @@ def refresh_changed_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_store(spark, store_dir)
 
 
+
+# ---- reference SQL (DuckDB) --------------------------------------------------
+# Independent statements of the jobs' results over the input tables registered
+# as views under their own names: values narrowed to float on entry, filled in
+# double, stored as float, correlated in double, given as float.
+
+_PANEL_UNION_LATE = """(SELECT companyid, date, returns FROM company_returns
+   UNION ALL SELECT companyid, date, returns FROM late_returns)"""
+_FLOAT_MARKET = "SELECT date, returns::FLOAT::DOUBLE AS returns FROM market_returns"
+
+
+def _dense_float_sql(fill: str, table: str = "company_returns", value: str = "returns") -> str:
+    dense = _bins_sql(*_B, fill, value=f"{value}::FLOAT::DOUBLE", table=table)
+    return f"SELECT companyid, date, returns::FLOAT::DOUBLE AS returns FROM ({dense})"
+
+
+def _job_sql(fill: str, table: str = "company_returns") -> str:
+    corr = _rolling_sql(_dense_float_sql(fill, table), TWO_YEARS, True, _FLOAT_MARKET)
+    return f"SELECT companyid, date, returns::FLOAT AS returns FROM ({corr})"
+
+
+MARKET_CORRELATION_JOB_SQL = _job_sql("linear")
+ZERO_FILL_CORRELATION_SQL = _job_sql("zero")
+NA_FILL_CORRELATION_SQL = _job_sql("na")
+MARKET_CORRELATION_WITH_LATE_ROWS_SQL = _job_sql("linear", _PANEL_UNION_LATE)
+RESUME_CORRELATION_FROM_STORE_SQL = MARKET_CORRELATION_JOB_SQL
+LATEST_MARKET_CORRELATION_SQL = f"""
+SELECT companyid, max(date) AS date, arg_max(returns, date) AS returns FROM ({MARKET_CORRELATION_JOB_SQL})
+GROUP BY companyid
+"""
+
+_N_BUCKETS = "(SELECT greatest(1, count(DISTINCT companyid) // 16) FROM company_returns)"
+STORE_COMPANY_PANEL_SQL = f"""
+SELECT companyid, date, returns::FLOAT AS returns, (((companyid % {_N_BUCKETS}) + {_N_BUCKETS}) % {_N_BUCKETS})::INT AS partition
+FROM ({_dense_float_sql("linear")})
+"""
+COMPANY_LOOKUP_SQL = f"SELECT * FROM ({STORE_COMPANY_PANEL_SQL}) WHERE companyid = {LOOKUP_COMPANY}"
+REFRESH_CHANGED_BUCKETS_SQL = f"""
+SELECT companyid, date, returns::FLOAT AS returns, (((companyid % {_N_BUCKETS}) + {_N_BUCKETS}) % {_N_BUCKETS})::INT AS partition
+FROM ({_dense_float_sql("linear", _PANEL_UNION_LATE)})
+"""
+
+
+def _open_day_job_sql() -> str:
+    cal = """
+cal AS (SELECT d::DATE AS day, isodow(d) <= 5 AND d::DATE NOT IN (SELECT holiday FROM market_holidays) AS open
+        FROM generate_series(DATE '1950-01-01', DATE '2100-12-31', INTERVAL 1 DAY) t(d)),
+pos AS (SELECT day, open, (sum(open::INT) OVER (ORDER BY day) - 1)::BIGINT AS p FROM cal)"""
+    return f"""
+WITH {cal},
+obs AS (SELECT c.companyid AS k, CASE WHEN isfinite(returns::FLOAT) THEN returns::FLOAT::DOUBLE END AS v, pos.p AS b
+        FROM company_returns c JOIN pos ON c.date = pos.day),
+bins AS (SELECT k, b, sum(v) AS v FROM obs GROUP BY k, b),
+grid AS (SELECT k, unnest(generate_series(min(b), max(b))) AS i FROM bins GROUP BY k),
+filled AS (
+  SELECT g.k, g.i,
+         CASE WHEN p.b IS NULL THEN NULL WHEN p.b = g.i THEN p.v WHEN n.b IS NULL THEN p.v
+              ELSE p.v + (n.v - p.v) / (n.b - p.b) * (g.i - p.b) END AS v
+  FROM grid g
+  ASOF LEFT JOIN (SELECT * FROM bins WHERE v IS NOT NULL) p ON g.k = p.k AND g.i >= p.b
+  ASOF LEFT JOIN (SELECT * FROM bins WHERE v IS NOT NULL) n ON g.k = n.k AND g.i <= n.b),
+paired AS (
+  SELECT f.k AS companyid, pos.day AS date, f.v::FLOAT::DOUBLE AS x,
+         CASE WHEN isfinite(m.returns::FLOAT) THEN m.returns::FLOAT::DOUBLE END AS y
+  FROM filled f JOIN pos ON pos.open AND pos.p = f.i LEFT JOIN market_returns m ON m.date = pos.day),
+win AS (
+  SELECT companyid, date, corr(x, y) OVER w AS r, count(x + y) OVER w AS n,
+         min(x) OVER w AS x_lo, max(x) OVER w AS x_hi, min(y) OVER w AS y_lo, max(y) OVER w AS y_hi
+  FROM paired WINDOW w AS (PARTITION BY companyid ORDER BY date ROWS {TWO_YEARS - 1} PRECEDING)
+  QUALIFY n = {TWO_YEARS} AND x_lo < x_hi AND y_lo < y_hi)
+SELECT companyid, date, greatest(-1.0, least(1.0, r))::FLOAT AS returns FROM win
+"""
+
+
+HOLIDAY_CALENDAR_CORRELATION_SQL = _open_day_job_sql()
+
+
+def _multi_measure_sql() -> str:
+    parts = []
+    for m in MEASURES:
+        dense = _dense_float_sql("linear", "company_measures", m)
+        parts.append(f"SELECT companyid, date, returns AS {m} FROM ("
+                     f"{_rolling_sql(dense, TWO_YEARS, True, _FLOAT_MARKET)})")
+    a, b, c = parts
+    return f"""
+SELECT a.companyid, a.date, a.{MEASURES[0]}::FLOAT AS {MEASURES[0]}, b.{MEASURES[1]}::FLOAT AS {MEASURES[1]},
+       c.{MEASURES[2]}::FLOAT AS {MEASURES[2]}
+FROM ({a}) a JOIN ({b}) b USING (companyid, date) JOIN ({c}) c USING (companyid, date)
+"""
+
+
+MULTI_MEASURE_CORRELATION_JOB_SQL = _multi_measure_sql()
+
 __all__ = [n for n in dir() if not n.startswith("_")]
