@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from panelcast.plans.correlation_job import run_correlation_job
+from panelcast.plans.jobs import MARKET_CORRELATION_JOB_SQL
 from panelcast.session import run_dir
 from panelcast.sources import synthetic
 from panelcast.sources.tables import clean_panel, prepare_market, read_table, table_path
@@ -72,5 +73,8 @@ def generate_and_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return generate_and_run_at(spark, tables_dir, run_dir(spark, "generate_and_run")).result
 
 
-__all__ = ["generate_panel", "generate_market", "write_inputs", "generate_and_run", "generate_and_run_at",
+# Both inputs exist among the given tables, so the entry point's result is the job's.
+GENERATE_AND_RUN_SQL = MARKET_CORRELATION_JOB_SQL
+
+__all__ = ["GENERATE_AND_RUN_SQL", "generate_panel", "generate_market", "write_inputs", "generate_and_run", "generate_and_run_at",
            "market_calendar_bounds"]

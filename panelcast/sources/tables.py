@@ -174,3 +174,13 @@ def load_late_returns(spark: SparkSession, tables_dir: str, narrow: bool = True)
     df = read_table(spark, tables_dir, "late_returns")
     require(df, arrived_at="timestamp")
     return clean_panel(df, narrow=narrow)
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------
+
+LOAD_COMPANY_RETURNS_SQL = """
+SELECT companyid, date, CASE WHEN isfinite(returns::FLOAT) THEN returns::FLOAT END AS returns FROM company_returns
+"""
+LOAD_MARKET_RETURNS_SQL = """
+SELECT date, CASE WHEN isfinite(returns::FLOAT) THEN returns::FLOAT END AS returns FROM market_returns
+"""

@@ -135,3 +135,20 @@ def stream_intraday_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final five-minute bins of counting ticks per company, as appended by the stream."""
     run = run_intraday_bins(spark, tables_dir, run_dir(spark, "stream_intraday_bins"))
     return run.read(spark, BINS_SCHEMA)
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------
+
+STREAM_TICK_DEDUP_SQL = """
+SELECT DISTINCT tick_id, companyid, ts, returns, received_at FROM intraday_returns
+"""
+
+STREAM_INTRADAY_BINS_SQL = f"""
+WITH t AS (SELECT DISTINCT tick_id, companyid, ts, returns, received_at FROM intraday_returns
+           WHERE companyid IS NOT NULL),
+b AS (SELECT *, time_bucket(INTERVAL {BIN_SECONDS} SECOND, ts) AS bin_start FROM t)
+SELECT companyid, bin_start AS ts, sum(CASE WHEN isfinite(returns) THEN returns END) AS returns,
+       count(*) AS ticks
+FROM b WHERE received_at <= bin_start + INTERVAL {BIN_SECONDS + 60 * LATE_MINUTES} SECOND
+GROUP BY companyid, bin_start
+"""
