@@ -31,6 +31,17 @@ _CHUNK = "__rchunk"
 _SLOT = "__rslot"
 
 
+def default_chunk(spark, window: int) -> int:
+    """Chunk length whose window partitions (chunk plus halo) stay within Spark's in-memory window buffer.
+
+    ``WindowExec`` buffers each partition group and spills it to disk beyond
+    ``spark.sql.windowExec.buffer.in.memory.threshold`` rows, so chunks are
+    sized to keep a group under it (never shorter than the window itself).
+    """
+    threshold = int(spark.conf.get("spark.sql.windowExec.buffer.in.memory.threshold", "4096"))
+    return max(window, threshold - (window - 1))
+
+
 def rolling_corr(df: DataFrame, keys: Sequence[str], ordinal_col: str, x_cols: Sequence[str], y_col: str,
                  window: int, chunk_rows: int | None = None, suffix: str = "") -> DataFrame:
     """Correlation of each ``x`` with ``y`` over the trailing ``window`` rows per key.
@@ -45,7 +56,7 @@ def rolling_corr(df: DataFrame, keys: Sequence[str], ordinal_col: str, x_cols: S
         raise ValueError("window must be at least 1")
     keys = list(keys)
     w = int(window)
-    chunk = max(int(chunk_rows or 16 * w), w)
+    chunk = max(int(chunk_rows or default_chunk(df.sparkSession, w)), w)
     o = F.col(ordinal_col)
     cols = df.columns
 
