@@ -293,6 +293,41 @@ _MONTHLY_MARKET = """SELECT last_day(date) AS date, sum(CASE WHEN isfinite(retur
 WEEKLY_MARKET_CORRELATION_SQL = _rolling_sql(_bins_sql(*_W_SUN, "linear"), 104, True, _WEEKLY_MARKET)
 MONTHLY_MARKET_CORRELATION_SQL = _rolling_sql(_bins_sql(*_ME, "linear"), 24, True, _MONTHLY_MARKET)
 
+def _multi_rolling_sql(window: int) -> str:
+    """Each measure filled and correlated on its own, joined back by company and date."""
+    parts = [f"SELECT companyid, date, returns AS {m} FROM ("
+             f"{_rolling_sql(_bins_sql(*_B, 'linear', value=m, table='company_measures'), window, False)})"
+             for m in MEASURES]
+    a, b, c = parts
+    return f"""
+SELECT companyid, date, {MEASURES[0]}, {MEASURES[1]}, {MEASURES[2]}
+FROM ({a}) JOIN ({b}) USING (companyid, date) JOIN ({c}) USING (companyid, date)
+"""
+
+
+ROLLING_CORRELATION_MULTI_SQL = _multi_rolling_sql(TWO_YEARS)
+
+# Open days as consecutive positions; a closed day takes the position of the
+# open day before it.
+RESAMPLE_CUSTOM_BUSINESS_DAYS_SQL = """
+WITH cal AS (SELECT d::DATE AS day, isodow(d) <= 5 AND d::DATE NOT IN (SELECT holiday FROM market_holidays) AS open
+             FROM generate_series(DATE '1950-01-01', DATE '2100-12-31', INTERVAL 1 DAY) t(d)),
+pos AS (SELECT day, open, (sum(open::INT) OVER (ORDER BY day) - 1)::BIGINT AS p FROM cal),
+obs AS (SELECT c.companyid AS k, CASE WHEN isfinite(returns) THEN returns END AS v, pos.p AS b
+        FROM company_returns c JOIN pos ON c.date = pos.day),
+bins AS (SELECT k, b, sum(v) AS v FROM obs GROUP BY k, b),
+grid AS (SELECT k, unnest(generate_series(min(b), max(b))) AS i FROM bins GROUP BY k),
+filled AS (
+  SELECT g.k, g.i,
+         CASE WHEN p.b IS NULL THEN NULL WHEN p.b = g.i THEN p.v WHEN n.b IS NULL THEN p.v
+              ELSE p.v + (n.v - p.v) / (n.b - p.b) * (g.i - p.b) END AS v
+  FROM grid g
+  ASOF LEFT JOIN (SELECT * FROM bins WHERE v IS NOT NULL) p ON g.k = p.k AND g.i >= p.b
+  ASOF LEFT JOIN (SELECT * FROM bins WHERE v IS NOT NULL) n ON g.k = n.k AND g.i <= n.b)
+SELECT f.k AS companyid, pos.day AS date, f.v AS returns FROM filled f JOIN pos ON pos.open AND pos.p = f.i
+"""
+
+
 BUSINESS_DAY_CALENDAR_SQL = """
 SELECT d::DATE AS date FROM generate_series(DATE '2000-01-01', (SELECT max(date) FROM market_returns), INTERVAL 1 DAY) t(d)
 WHERE isodow(d) <= 5

@@ -10,6 +10,7 @@ CASES = [
     ("resample_zero_fill", ["companyid", "date"]),
     ("resample_na_fill", ["companyid", "date"]),
     ("resample_calendar_days", ["companyid", "date"]),
+    ("resample_custom_business_days", ["companyid", "date"]),
     ("resample_weekly", ["companyid", "date"]),
     ("resample_week_ending_wednesday", ["companyid", "date"]),
     ("resample_month_end", ["companyid", "date"]),
@@ -20,6 +21,7 @@ CASES = [
     ("align_market", ["companyid", "date"]),
     ("rolling_market_correlation", ["companyid", "date"]),
     ("rolling_correlation_one_year", ["companyid", "date"]),
+    ("rolling_correlation_multi", ["companyid", "date"]),
     ("weekly_market_correlation", ["companyid", "date"]),
     ("monthly_market_correlation", ["companyid", "date"]),
     ("business_day_calendar", ["date"]),
