@@ -59,7 +59,13 @@ def bin_sums(df: DataFrame, freq: Frequency | str, keys: Sequence[str], time_col
     freq = frequency(freq)
     df = df.select(*keys, time_col, *[finite_or_null(v).alias(v) for v in value_cols])
     df = freq.attach_ordinal(df, time_col, ordinal_col)
-    return df.groupBy(*keys, ordinal_col).agg(*[F.sum(v).alias(v) for v in value_cols])
+    # A row without a key or a time has no place on any series' grid. Dropping
+    # it here, before the shuffle, also gives every consumer of the bins the
+    # same plan, so Spark reuses one exchange for all of them.
+    placed = F.col(ordinal_col).isNotNull()
+    for k in keys:
+        placed = placed & F.col(k).isNotNull()
+    return df.where(placed).groupBy(*keys, ordinal_col).agg(*[F.sum(v).alias(v) for v in value_cols])
 
 
 def _struct(ordinal_col: str, v: str) -> Column:
@@ -84,7 +90,9 @@ def fill_bins(binned: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
     linear = strategy is Fill.LINEAR
     keys = list(keys)
     b = F.col(ordinal_col)
-    df = binned.withColumn(_CHUNK, floor_div(b, chunk_bins))
+    # The explicit (always true) filter keeps both uses of ``df`` below on one
+    # plan, so the bins are shuffled once and reused by the summary.
+    df = binned.withColumn(_CHUNK, floor_div(b, chunk_bins)).where(F.col(_CHUNK).isNotNull())
     w = Window.partitionBy(*keys, _CHUNK).orderBy(ordinal_col)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
