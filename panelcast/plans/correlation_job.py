@@ -26,6 +26,7 @@ from panelcast.operators.align import join_small
 from panelcast.operators.buckets import bucket_count_value, bucket_of
 from panelcast.operators.resample import ORD, Fill, bin_sums, resample
 from panelcast.operators.rolling import rolling_corr
+from panelcast.session import shared_dir
 from panelcast.sources.export import export_csv
 from panelcast.sources.store import BUCKET_COL, fingerprint, read_manifest, read_store, write_store
 from panelcast.sources.tables import check_unique_dates
@@ -152,6 +153,11 @@ def run_correlation_job(company: DataFrame, market: DataFrame, out_dir: str, fre
     result = corr.select("companyid", "date", *[F.col(v).cast("float").alias(v) for v in value_cols],
                          bucket_of("companyid", n_buckets).alias(BUCKET_COL))
     cols = ["companyid", "date", *value_cols]
+    # The ordered export samples its input to find range boundaries and then
+    # reads it again; checkpointing (in the session's shared checkpoint folder)
+    # computes the correlations once and cuts the lineage before the sort.
+    shared_dir(spark)
+    result = result.checkpoint(eager=True)
     export_csv(result, csv_dir, [BUCKET_COL, "companyid", "date"], cols)
     schema = "companyid bigint, date date, " + ", ".join(f"{v} float" for v in value_cols)
     back = spark.read.schema(schema).option("header", True).csv(csv_dir)

@@ -67,11 +67,14 @@ def latest_market_correlation(spark: SparkSession, tables_dir: str) -> DataFrame
     return latest.select("companyid", F.col("__last.date").alias("date"), F.col("__last.returns").alias("returns"))
 
 
-def correlation_cross_section_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+def correlation_cross_section_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:
     """Per day: how many companies have a correlation, and its approximate 5th, 50th and 95th percentiles.
 
     ``percentile_approx`` merges fixed-size sketches, so each day's quantiles
     come from partial aggregates and no day's values are gathered in one place.
+    Each percentile is one of the day's values, with a rank at most
+    ``n / accuracy`` positions from the exact one (0.1% of the day's companies
+    by default).
     """
     company = load_company_returns(spark, tables_dir)
     market = load_market_returns(spark, tables_dir, check=False)
