@@ -65,9 +65,23 @@ def open_days(spark: SparkSession, holidays: DataFrame, start, end) -> DataFrame
     Every listed date closes the exchange whatever its label; listed weekend
     days change nothing because weekends are closed anyway.
     """
-    hol = holidays.select(F.col("holiday").alias("date")).distinct()
+    s, e = _as_date(start), _as_date(end)
+    # holidays inside the bounds are at most one per day of the span, so the
+    # lookup is broadcast only when that span is within the calendar bound
+    hol = holidays.select(F.col("holiday").alias("date")).where(F.col("date").between(s, e)).distinct()
     days = days_between(spark, start, end).where(F.weekday("date") < 5)
-    return days.join(F.broadcast(hol), on="date", how="left_anti")
+    span = _span_days(start, end)
+    if span is not None and span <= MAX_CALENDAR_ROWS:
+        hol = F.broadcast(hol)
+    return days.join(hol, on="date", how="left_anti")
+
+
+def _span_days(start, end) -> int | None:
+    """Days between literal bounds, inclusive; None when a bound is a column."""
+    if isinstance(start, Column) or isinstance(end, Column):
+        return None
+    d0, d1 = dt.date.fromisoformat(str(start)[:10]), dt.date.fromisoformat(str(end)[:10])
+    return max(0, (d1 - d0).days + 1)
 
 
 class OpenDayCalendar(Frequency):
@@ -83,9 +97,10 @@ class OpenDayCalendar(Frequency):
         self.start, self.end = dt.date.fromisoformat(str(start)[:10]), dt.date.fromisoformat(str(end)[:10])
         n_days = (self.end - self.start).days + 1
         self._broadcast = n_days <= MAX_CALENDAR_ROWS
-        hol = holidays.select(F.col("holiday").alias("__day"), F.lit(True).alias("__closed")).distinct()
+        hol = (holidays.select(F.col("holiday").alias("__day"), F.lit(True).alias("__closed"))
+               .where(F.col("__day").between(F.lit(self.start), F.lit(self.end))).distinct())
         days = days_between(spark, self.start, self.end, "__day")
-        days = days.join(F.broadcast(hol), on="__day", how="left")
+        days = days.join(self._b(hol), on="__day", how="left")
         is_open = (F.weekday("__day") < 5) & F.col("__closed").isNull()
         # a calendar-sized running count: position of the latest open day at or before each day
         w = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
