@@ -186,7 +186,8 @@ def _periodic_correlation(spark, tables_dir, freq: str, window: int) -> DataFram
     company = load_company_returns(spark, tables_dir, narrow=False)
     dense = resample(company, f, Fill.LINEAR, keep_ordinal=True)
     mk = market_bins(market, f, "sum")
-    return correlate_panel(dense, mk, f, window, market_rows=None).select("companyid", "date", "returns")
+    # summing into coarser bins never adds rows, so the checked daily count bounds it
+    return correlate_panel(dense, mk, f, window, market_rows=rows).select("companyid", "date", "returns")
 
 
 def weekly_market_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
