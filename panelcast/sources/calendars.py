@@ -25,6 +25,9 @@ MAX_CALENDAR_ROWS = 1_000_000
 
 
 def _as_date(x) -> Column:
+    """A bound as a date column; a missing bound is today (resolved once per query)."""
+    if x is None:
+        return F.current_date()
     if isinstance(x, Column):
         return F.to_date(x)
     return F.lit(dt.date.fromisoformat(str(x)[:10]))
@@ -45,7 +48,7 @@ def _bounded(spark: SparkSession, start, end_from: DataFrame | None, end) -> Dat
 def business_day_calendar(spark: SparkSession, start="2000-01-01", end=None, end_from: DataFrame | None = None) -> DataFrame:
     """Every weekday from ``start`` to ``end`` inclusive; no holidays removed.
 
-    A weekend start moves forward to the next Monday. ``end_from`` may supply
+    ``end`` defaults to today. A weekend start moves forward to the next Monday. ``end_from`` may supply
     the end as column ``__end`` of a one-row DataFrame (for example the latest
     date of a table), so a job resolves it once inside its plan.
     """
@@ -78,7 +81,7 @@ def open_days(spark: SparkSession, holidays: DataFrame, start, end) -> DataFrame
 
 def _span_days(start, end) -> int | None:
     """Days between literal bounds, inclusive; None when a bound is a column."""
-    if isinstance(start, Column) or isinstance(end, Column):
+    if start is None or end is None or isinstance(start, Column) or isinstance(end, Column):
         return None
     d0, d1 = dt.date.fromisoformat(str(start)[:10]), dt.date.fromisoformat(str(end)[:10])
     return max(0, (d1 - d0).days + 1)

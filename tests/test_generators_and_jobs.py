@@ -154,3 +154,12 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
             assert len(hits), (r.date, q, v)
             exact = math.ceil(q * n)
             assert min(abs(h + 1 - exact) for h in hits) <= tol, (r.date, q)
+
+
+def test_calendar_end_defaults_to_today(spark):
+    start = dt.date.today() - dt.timedelta(days=20)
+    days = [r["date"] for r in calendars.business_day_calendar(spark, start.isoformat()).collect()]
+    assert max(days) <= dt.date.today() and max(days) >= dt.date.today() - dt.timedelta(days=3)
+    assert len(days) == len(pd.bdate_range(start, dt.date.today()))
+    ends = [r["date"] for r in calendars.month_end_calendar(spark, "2020-01-01").collect()]
+    assert max(ends) <= dt.date.today()
