@@ -48,3 +48,20 @@ def test_results_do_not_depend_on_input_order_or_partitioning(spark):
     pd.testing.assert_frame_equal(base[0], shuffled[0], check_exact=False, atol=1e-12)
     pd.testing.assert_frame_equal(base[1], shuffled[1], check_exact=False, atol=1e-6)
     assert len(base[1]) > 0
+
+
+def test_restart_reuses_only_a_matching_complete_store(spark, tmp_out):
+    panel, market = _inputs(spark, 4, 700, start="2010-01-01", end="2014-01-01", seed=5)
+    key = ["companyid", "date"]
+    first = run_correlation_job(panel, market, tmp_out, reuse_store=True)
+    assert not first.reused_store
+    # the result reads the exported files, which the next run replaces
+    a = first.result.toPandas().sort_values(key).reset_index(drop=True)
+    again = run_correlation_job(panel, market, tmp_out, reuse_store=True)
+    assert again.reused_store
+    b = again.result.toPandas().sort_values(key).reset_index(drop=True)
+    pd.testing.assert_frame_equal(a, b)
+    changed = panel.where(F.col("companyid") != 3)
+    third = run_correlation_job(changed, market, tmp_out, reuse_store=True)
+    assert not third.reused_store
+    assert third.result.select("companyid").distinct().count() == 3
