@@ -8,7 +8,6 @@ gets a fresh private folder (as in tests); a cluster without it is an error.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -31,12 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the shared folder."""
+    """A new, unique folder name for one run of ``job`` under the shared folder; the first write creates it."""
     base = shared_dir(spark)
-    path = f"{base}/panelcast/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{base}/panelcast/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
 def local_path(path: str) -> str | None:
