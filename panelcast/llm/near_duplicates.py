@@ -11,9 +11,9 @@ A crowded table key isn't expanded into all its pairs:
 1. Documents with equal sets are one class and enter the search once.
 2. Each member is compared with the key's smallest id. Links found this way
    join most of a group of near copies into one component.
-3. Only pairs between different components are left. A document's overlap with
-   any other is at most its number of shingles that occur elsewhere, which rules
-   out nearly all copies that were edited too much. The rest are compared.
+3. Only pairs between different components are left. Two such documents can be
+   alike only if they differ from the smallest id in the same way, so just those
+   with a common difference are compared.
 """
 
 from __future__ import annotations
@@ -93,25 +93,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _between_components(buckets: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one table key that lie in different components and may still be alike."""
-    labelled = (buckets.join(labels.withColumnRenamed("component", "label"), "id", "left")
-                .withColumn("label", F.coalesce("label", "id")))
-    mixed = (labelled.groupBy("key_1", "key_2", "label").agg(F.count("*").alias("members"), F.min("size").alias("least"))
-             .groupBy("key_1", "key_2").agg(F.max_by("label", "members").alias("main"), F.min("least").alias("least"),
-                                            F.count("*").alias("labels")).where("labels > 1").drop("labels"))
-    rows = labelled.join(mixed, ["key_1", "key_2"]).checkpoint()
-    alone = (sets.join(rows.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
-             .groupBy("shingle").agg(F.count("*").alias("texts"), F.min("id").alias("id")).where("texts = 1")
-             .groupBy("id").agg(F.count("*").alias("alone")))
-    partner = F.greatest("least", F.ceil(F.col("size") * percent / 100))
-    rows = (rows.join(alone, "id", "left").withColumn("shared", F.col("size") - F.coalesce("alone", F.lit(0)))
-            .where(_alike(F.col("shared"), F.col("size"), partner, percent)))
-    x, y = rows.where("label <> main").alias("x"), rows.alias("y")
-    return (x.join(y, (F.col("x.key_1") == F.col("y.key_1")) & (F.col("x.key_2") == F.col("y.key_2"))
-                   & (F.col("x.label") != F.col("y.label"))
-                   & _alike(F.least("x.shared", "y.shared"), F.col("x.size"), F.col("y.size"), percent))
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+def _between_components(buckets: DataFrame, links: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of one table key that lie in different components.
+
+    The key's members are compared by what sets them apart from a hub h, the
+    document with the most links among their components. One of a pair, y, isn't
+    alike to h, so it differs from h by more than a share r of both sizes. If x is
+    alike to y, the two differ by at most r of their sizes, and so they have more
+    than ``(d + r * (|h| - |x|)) / 2`` of the d differences between x and h in
+    common. Any larger choice of x's differences than the rest then holds a common
+    one. Pairs are looked up by such a choice, the rarest differences.
+    """
+    r = (100 - percent) / (100 + percent)
+    named = labels.withColumnRenamed("component", "label")
+    centres = (links.groupBy(F.col("a").alias("id")).agg(F.count("*").alias("links")).join(named, "id")
+               .groupBy("label").agg(F.max(F.struct("links", "id")).alias("centre")))
+    key = ["key_1", "key_2"]
+    single = F.struct(F.struct(F.lit(0).cast("long").alias("links"), "id").alias("centre"), F.col("id").alias("label"))
+    labelled = (buckets.select(*key, "id").join(named.join(centres, "label").select("id", F.struct("centre", "label").alias("hub")), "id", "left")
+                .withColumn("hub", F.coalesce("hub", single)).withColumn("label", F.col("hub.label")))
+    mixed = (labelled.groupBy(*key).agg(F.min("label").alias("one"), F.max("label").alias("other"), F.max("hub").alias("top")).where("one <> other")
+             .select(*key, F.col("top.centre.id").alias("hub"), F.col("top.label").alias("hub_label")))
+    members = (labelled.drop("hub").join(mixed, key).where("hub <> id")
+               .select("hub", "id", "label", (F.col("label") != F.col("hub_label")).alias("far")).distinct())
+    one, two = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("base")), sets.select("id", "shingles")
+    differing = (members.join(one, "hub").join(two, "id")
+                 .select("hub", "id", "label", "far", F.size("base").alias("hub_size"), F.size("shingles").alias("size"),
+                         F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles")).alias("differences"))).checkpoint()
+    overlap = (F.col("hub_size") + F.col("size") - F.size("differences")) / 2
+    to_hub = differing.where(F.col("far") & _alike(overlap, F.col("hub_size"), F.col("size"), percent)).select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b"))
+    common = (F.size("differences") + r * (F.col("hub_size") - F.col("size"))) / 2
+    known = ["hub", "id", "label", "far", "size", "n_differences", "looked_up"]
+    rows = (differing.withColumn("n_differences", F.size("differences"))
+            .withColumn("looked_up", F.greatest(F.lit(1), F.col("n_differences") - F.floor(common - 1e-6).cast("int")))
+            .select(*known, F.explode("differences").alias("difference"))
+            .withColumn("texts", F.count("*").over(Window.partitionBy("hub", "difference")))
+            .withColumn("place", F.row_number().over(Window.partitionBy("hub", "id").orderBy("texts", "difference")))
+            .where("texts > 1").groupBy(*known).agg(F.collect_list("difference").alias("shared"), F.collect_list(F.when(F.col("place") <= F.col("looked_up"), F.col("difference"))).alias("rare"))).checkpoint()
+    x = rows.select("*", F.explode("rare").alias("difference")).drop("rare").alias("x")
+    y = rows.where("far").select("*", F.explode("shared").alias("difference")).drop("rare").alias("y")
+    # What x and y have in common follows from their differences from h, so the join itself confirms the links.
+    apart = F.col("x.n_differences") + F.col("y.n_differences") - 2 * F.size(F.array_intersect("x.shared", "y.shared"))
+    both = F.col("x.size") + F.col("y.size")
+    return (x.join(y, (F.col("x.hub") == F.col("y.hub")) & (F.col("x.difference") == F.col("y.difference")) & (F.col("x.label") != F.col("y.label"))
+                   & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
+                   & (apart * (100 + percent) <= both * (100 - percent)))
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).unionByName(to_hub).distinct())
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -150,7 +177,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
                                                      ["digest_1", "digest_2", "n_shingles"]).select("doc_id", "id"))
     links = _confirmed(pairs, sets, percent).checkpoint()
     labels = components(links).checkpoint()
-    more = _confirmed(_between_components(buckets, labels, sets, percent), sets, percent).checkpoint()
+    more = _between_components(buckets, links, labels, sets, percent).checkpoint()
     if not more.isEmpty():
         labels = components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more)).checkpoint()
 

@@ -29,8 +29,9 @@ def with_sketch(rows: DataFrame, text: str, name: str) -> DataFrame:
     shingles = shingles.otherwise(F.when(F.size("_words") > 0, F.array(F.xxhash64("_words"))).otherwise(F.array().cast("array<long>")))
     bound = -(1 << 63) + (1 << 64) // FRACTION
     hashed = hashed.withColumn("_words", shingles)
-    hashed = hashed.withColumn("_least", F.array_min("_words"))
-    return hashed.withColumn(name, F.array_sort(F.array_distinct(F.filter("_words", lambda h: (h < bound) | (h == F.col("_least")))))).drop("_words", "_least")
+    hashed = hashed.withColumn("_low", F.filter("_words", lambda h: h < bound))
+    sketch = F.when((F.size("_low") > 0) | (F.size("_words") == 0), F.col("_low")).otherwise(F.array(F.array_min("_words")))
+    return hashed.withColumn(name, F.array_sort(F.array_distinct(sketch))).drop("_words", "_low")
 
 
 def likeness(one: str, two: str) -> Column:
