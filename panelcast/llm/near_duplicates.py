@@ -101,8 +101,11 @@ def _between_components(buckets: DataFrame, links: DataFrame, labels: DataFrame,
     alike to h, so it differs from h by more than a share r of both sizes. If x is
     alike to y, the two differ by at most r of their sizes, and so they have more
     than ``(d + r * (|h| - |x|)) / 2`` of the d differences between x and h in
-    common. Any larger choice of x's differences than the rest then holds a common
-    one. Pairs are looked up by such a choice, the rarest differences.
+    common. As x and y differ from h by at most as much more or less as they differ
+    from each other, they also have all but ``r * (|x| + |y|)`` of either's
+    differences in common. With all differences in one order, the rarest first, the
+    two texts' first ones up to the rest then hold a common one, and pairs are
+    looked up by these.
     """
     r = (100 - percent) / (100 + percent)
     named = labels.withColumnRenamed("component", "label")
@@ -122,16 +125,22 @@ def _between_components(buckets: DataFrame, links: DataFrame, labels: DataFrame,
                          F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles")).alias("differences"))).checkpoint()
     overlap = (F.col("hub_size") + F.col("size") - F.size("differences")) / 2
     to_hub = differing.where(F.col("far") & _alike(overlap, F.col("hub_size"), F.col("size"), percent)).select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b"))
-    common = (F.size("differences") + r * (F.col("hub_size") - F.col("size"))) / 2
-    known = ["hub", "id", "label", "far", "size", "n_differences", "looked_up"]
-    rows = (differing.withColumn("n_differences", F.size("differences"))
-            .withColumn("looked_up", F.greatest(F.lit(1), F.col("n_differences") - F.floor(common - 1e-6).cast("int")))
-            .select(*known, F.explode("differences").alias("difference"))
-            .withColumn("texts", F.count("*").over(Window.partitionBy("hub", "difference")))
-            .withColumn("place", F.row_number().over(Window.partitionBy("hub", "id").orderBy("texts", "difference")))
-            .where("texts > 1").groupBy(*known).agg(F.collect_list("difference").alias("shared"), F.collect_list(F.when(F.col("place") <= F.col("looked_up"), F.col("difference"))).alias("rare"))).checkpoint()
-    x = rows.select("*", F.explode("rare").alias("difference")).drop("rare").alias("x")
-    y = rows.where("far").select("*", F.explode("shared").alias("difference")).drop("rare").alias("y")
+    sizes = differing.select("hub", "id", "label", "far", "hub_size", "size", F.size("differences").alias("n_differences"))
+    exploded = differing.select("hub", "id", F.explode("differences").alias("difference"))
+    frequent = exploded.groupBy("hub", "difference").agg(F.count("*").alias("texts")).where("texts > 1")
+    ordered = F.array_sort(F.collect_list(F.struct("texts", "difference")))
+    rows = (exploded.join(frequent, ["hub", "difference"]).groupBy("hub", "id").agg(ordered["difference"].alias("shared"))
+            .join(sizes, ["hub", "id"]).withColumn("alone", F.col("n_differences") - F.size("shared"))).checkpoint()
+    from_size = F.col("n_differences") - r * F.col("size") * (1 + 100 / percent)
+    from_far = (F.col("n_differences") + r * (F.col("hub_size") - F.col("size"))) / 2
+
+    def rarest(common: Column) -> Column:
+        """The differences to look a text up by if it has ``common`` ones with any match; those it has alone come first and find nothing."""
+        looked_up = F.greatest(F.lit(1), F.col("n_differences") - F.floor(common - 1e-6).cast("int"))
+        return F.explode(F.slice("shared", F.lit(1), F.greatest(F.lit(0), F.least(F.size("shared"), looked_up - F.col("alone"))))).alias("difference")
+
+    x = rows.select("*", rarest(F.greatest(from_size, from_far))).alias("x")
+    y = rows.where("far").select("*", rarest(from_size)).alias("y")
     # What x and y have in common follows from their differences from h, so the join itself confirms the links.
     apart = F.col("x.n_differences") + F.col("y.n_differences") - 2 * F.size(F.array_intersect("x.shared", "y.shared"))
     both = F.col("x.size") + F.col("y.size")
