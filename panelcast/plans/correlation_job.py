@@ -28,7 +28,7 @@ from panelcast.operators.resample import ORD, Fill, bin_sums, resample
 from panelcast.operators.rolling import rolling_corr
 from panelcast.session import shared_dir
 from panelcast.sources.export import export_csv
-from panelcast.sources.store import BUCKET_COL, fingerprint, read_manifest, read_store, write_store
+from panelcast.sources.store import BUCKET_COL, fingerprint, holds, read_manifest, read_store, write_store
 from panelcast.sources.tables import check_unique_dates
 
 TWO_YEARS = 2 * 262  # business days in the trailing correlation window
@@ -102,15 +102,21 @@ def correlations(company: DataFrame, market: DataFrame, freq="B", strategy=Fill.
     return corr.select("companyid", "date", *[F.col(v).cast("float").alias(v) for v in value_cols])
 
 
+def store_settings(freq="B", strategy=Fill.LINEAR, value_cols: Sequence[str] = ("returns",)) -> str:
+    """How a stored panel was filled, as its manifest states it."""
+    return f"{frequency(freq).name} {Fill(strategy).value} {','.join(value_cols)}"
+
+
 def build_store(company: DataFrame, store_dir: str, freq="B", strategy=Fill.LINEAR,
                 value_cols: Sequence[str] = ("returns",), n_buckets: int | None = None,
                 source: tuple[int, str] | None = None) -> int:
     """Resample the company panel and replace the bucketed store with it; return the bucket count."""
+    freq = frequency(freq)
     if n_buckets is None:
         n_buckets = bucket_count_value(company)
     dense = resample(company, freq, strategy, value_cols=value_cols)
     dense = dense.select("companyid", "date", *[F.col(v).cast("float").alias(v) for v in value_cols])
-    write_store(dense, store_dir, n_buckets, source=source)
+    write_store(dense, store_dir, n_buckets, source=source or fingerprint(company), settings=store_settings(freq, strategy, value_cols))
     return n_buckets
 
 
@@ -121,31 +127,25 @@ def store_schema(value_cols: Sequence[str]) -> str:
 def run_correlation_job(company: DataFrame, market: DataFrame, out_dir: str, freq="B", strategy=Fill.LINEAR,
                         window: int = TWO_YEARS, value_cols: Sequence[str] = ("returns",), market_mode: str = "date",
                         reuse_store: bool = False, csv_name: str = "result_corr.csv",
-                        market_checked_rows: int | None = None) -> JobOutput:
+                        market_checked_rows: int | None = None, store_dir: str | None = None) -> JobOutput:
     """Run the whole batch job: store the filled panel bucketed, then correlate and export.
 
     ``company`` and ``market`` are cleaned inputs (see
     :mod:`panelcast.sources.tables`). The market is checked for repeated dates
     before anything is written. With ``reuse_store`` a complete store built
-    from the same company rows is read instead of rebuilt (a restart after a
-    stop between the two writes).
+    from the same company rows in the same way is read instead of rebuilt (a
+    restart after a stop between the two writes). ``store_dir`` names a store
+    outside ``out_dir``.
     """
     spark = company.sparkSession
     freq = frequency(freq)
     market_rows = market_checked_rows if market_checked_rows is not None else check_unique_dates(market)
-    store_dir, csv_dir = f"{out_dir}/store/company_data", f"{out_dir}/store/{csv_name}"
-
-    n_buckets, reused = None, False
-    if reuse_store:
-        manifest = read_manifest(spark, store_dir)
-        if manifest is not None:
-            rows, checksum = fingerprint(company)
-            if manifest["source_rows"] == rows and manifest["source_checksum"] == checksum:
-                n_buckets, reused = int(manifest["buckets"]), True
-        if not reused:
-            n_buckets = build_store(company, store_dir, freq, strategy, value_cols, source=fingerprint(company))
-    else:
-        n_buckets = build_store(company, store_dir, freq, strategy, value_cols)
+    store_dir, csv_dir = store_dir or f"{out_dir}/store/company_data", f"{out_dir}/store/{csv_name}"
+
+    source = fingerprint(company)
+    manifest = read_manifest(spark, store_dir) if reuse_store else None
+    reused = holds(manifest, source, store_settings(freq, strategy, value_cols))
+    n_buckets = int(manifest["buckets"]) if reused else build_store(company, store_dir, freq, strategy, value_cols, source=source)
 
     stored = read_store(spark, store_dir, store_schema(value_cols))
     mk = market_bins(market, freq, market_mode)

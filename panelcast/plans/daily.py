@@ -133,7 +133,8 @@ def resample_year_start(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resample_custom_business_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exchange open-day values (holidays from the calendar table), gaps filled linearly."""
-    cal = calendars.OpenDayCalendar(spark, load_holidays(spark, tables_dir))
+    days = read_table(spark, tables_dir, "company_returns").select("date")
+    cal = calendars.OpenDayCalendar.covering(days, load_holidays(spark, tables_dir))
     return _resample_returns(spark, tables_dir, cal, Fill.LINEAR)
 
 

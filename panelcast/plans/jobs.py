@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from panelcast.functions.frequency import frequency
 from panelcast.operators.buckets import bucket_count_value
 from panelcast.operators.resample import Fill
-from panelcast.plans.correlation_job import (TWO_YEARS, build_store, correlations, run_correlation_job,
-                                             store_schema)
-from panelcast.session import run_dir
+from panelcast.plans.correlation_job import TWO_YEARS, build_store, correlations, run_correlation_job, store_settings
+from panelcast.session import run_dir, shared_dir
 from panelcast.sources import calendars
-from panelcast.sources.store import (fingerprint, overwrite_buckets, read_company, read_manifest, read_store)
+from panelcast.sources.store import (begin_refresh, fingerprint, holds, overwrite_buckets, read_company, read_manifest, read_store,
+                                     write_manifest)
 from panelcast.sources.tables import (MEASURES, check_unique_dates, load_company_measures, load_company_returns,
                                       load_holidays, load_late_returns, load_market_returns)
 from panelcast.operators.resample import resample
@@ -48,8 +49,9 @@ def na_fill_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holiday_calendar_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job on exchange open days, holidays taken from the calendar table."""
-    cal = calendars.OpenDayCalendar(spark, load_holidays(spark, tables_dir))
-    return _job(spark, tables_dir, "holiday_calendar_correlation", Fill.LINEAR, freq=cal).result
+    company = load_company_returns(spark, tables_dir)
+    cal = calendars.OpenDayCalendar.covering(company, load_holidays(spark, tables_dir))
+    return _job(spark, tables_dir, "holiday_calendar_correlation", Fill.LINEAR, freq=cal, company=company).result
 
 
 def market_correlation_with_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,11 +97,33 @@ def multi_measure_correlation_job(spark: SparkSession, tables_dir: str) -> DataF
 
 # ---- the store -----------------------------------------------------------------
 
+PANELS_SCHEMA = "path string, source_rows long, source_checksum string, settings string"
+
+
+def _panels(spark: SparkSession) -> str:
+    """The list of stored company panels in the session's shared folder; a stored panel adds a row."""
+    return f"{shared_dir(spark)}/panelcast/company-panels"
+
+
+def stored_panel(spark: SparkSession, company: DataFrame) -> str | None:
+    """A complete store that ``store_company_panel`` made from exactly these rows, if there is one."""
+    source, settings = fingerprint(company), store_settings()
+    try:
+        listed = spark.read.schema(PANELS_SCHEMA).json(_panels(spark))
+    except AnalysisException:
+        return None
+    same = listed.where((F.col("source_rows") == source[0]) & (F.col("source_checksum") == source[1]) & (F.col("settings") == settings))
+    return next((r.path for r in same.toLocalIterator() if holds(read_manifest(spark, r.path), source, settings)), None)
+
+
 def store_company_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill company returns to business days, replace the bucketed store, and read it back."""
     company = load_company_returns(spark, tables_dir)
     store_dir = f"{run_dir(spark, 'store_company_panel')}/store/company_data"
-    build_store(company, store_dir)
+    source = fingerprint(company)
+    build_store(company, store_dir, source=source)
+    (spark.createDataFrame([(store_dir, *source, store_settings())], PANELS_SCHEMA).coalesce(1)
+     .write.mode("append").json(_panels(spark)))
     return read_store(spark, store_dir)
 
 
@@ -112,11 +136,15 @@ def company_lookup(spark: SparkSession, tables_dir: str, companyid: int = LOOKUP
 
 
 def resume_correlation_from_store(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Restart of the job: reuse a complete store built from the same rows, else rebuild it, then correlate."""
+    """Restart of the job: reuse a complete store built from the same rows, else rebuild it, then correlate.
+
+    Looks for the store in ``out_dir`` if it is given, else among those of ``store_company_panel``.
+    """
     company = load_company_returns(spark, tables_dir)
     market = load_market_returns(spark, tables_dir, check=False)
+    store_dir = None if out_dir else stored_panel(spark, company)
     out_dir = out_dir or run_dir(spark, "resume_correlation_from_store")
-    return run_correlation_job(company, market, out_dir, reuse_store=True).result
+    return run_correlation_job(company, market, out_dir, reuse_store=True, store_dir=store_dir).result
 
 
 def refresh_store_buckets(spark: SparkSession, company: DataFrame, late: DataFrame, store_dir: str) -> list[int]:
@@ -125,7 +153,8 @@ def refresh_store_buckets(spark: SparkSession, company: DataFrame, late: DataFra
     The bucket count is kept from the store's manifest. Each changed bucket is
     refilled from every row of both inputs whose company falls in it, so late
     rows add to same-day values and may extend spans. Unchanged buckets keep
-    their files. The changed-bucket list is one small distinct aggregate.
+    their files. The changed-bucket list is one small distinct aggregate. While
+    buckets change, and after a refresh that broke off, the store isn't complete.
     """
     manifest = read_manifest(spark, store_dir)
     if manifest is None:
@@ -135,9 +164,12 @@ def refresh_store_buckets(spark: SparkSession, company: DataFrame, late: DataFra
     changed = sorted(r[0] for r in late.select(b.alias("b")).distinct().collect())
     if not changed:
         return []
-    rows = company.unionByName(late).where(b.isin(changed))
+    every = company.unionByName(late)
+    rows = every.where(b.isin(changed))
     dense = resample(rows, "B", Fill.LINEAR).select("companyid", "date", F.col("returns").cast("float"))
+    begin_refresh(spark, store_dir)
     overwrite_buckets(dense, store_dir, n)
+    write_manifest(spark, store_dir, n, fingerprint(every), manifest["settings"])
     return changed
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.frequency import FixedWidth, Frequency
 from panelcast.functions.values import floor_div
+from panelcast.session import shared_dir
 
 # Calendar lookup tables at or below this many rows are broadcast.
 MAX_CALENDAR_ROWS = 1_000_000
@@ -90,28 +91,39 @@ def _span_days(start, end) -> int | None:
 class OpenDayCalendar(Frequency):
     """Exchange open days as bins; a weekend or holiday joins the preceding open day.
 
-    The lookup covers ``start`` to ``end``; data outside it raises an error
-    rather than being dropped.
+    The lookup covers ``start`` to ``end``; ``covering`` takes these from the data.
+    Data outside raises an error rather than being dropped. The lookup is
+    calendar-sized and written once to the session's checkpoint folder.
     """
 
-    name = "open-days"
-
-    def __init__(self, spark: SparkSession, holidays: DataFrame, start="1950-01-01", end="2100-12-31"):
+    def __init__(self, spark: SparkSession, holidays: DataFrame, start, end):
+        shared_dir(spark)
         self.start, self.end = dt.date.fromisoformat(str(start)[:10]), dt.date.fromisoformat(str(end)[:10])
         n_days = (self.end - self.start).days + 1
         self._broadcast = n_days <= MAX_CALENDAR_ROWS
-        hol = (holidays.select(F.col("holiday").alias("__day"), F.lit(True).alias("__closed"))
-               .where(F.col("__day").between(F.lit(self.start), F.lit(self.end))).distinct())
+        closed = holidays.where(F.col("holiday").between(F.lit(self.start), F.lit(self.end))).select("holiday").distinct()
+        hol = closed.select(F.col("holiday").alias("__day"), F.lit(True).alias("__closed"))
         days = days_between(spark, self.start, self.end, "__day")
         days = days.join(self._b(hol), on="__day", how="left")
         is_open = (F.weekday("__day") < 5) & F.col("__closed").isNull()
         # a calendar-sized running count: position of the latest open day at or before each day
         w = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         days = days.select("__day", is_open.alias("__open"),
-                           (F.sum(F.when(is_open, 1).otherwise(0)).over(w) - 1).cast("long").alias("__pos"))
+                           (F.sum(F.when(is_open, 1).otherwise(0)).over(w) - 1).cast("long").alias("__pos")).checkpoint()
+        self.name = f"open-days-{days.where('__open').agg(F.sum(F.xxhash64('__day').cast('decimal(38,0)'))).first()[0]}"
         self.ordinals = days.where(F.col("__pos") >= 0).select("__day", "__pos")
         self.labels = days.where("__open").select("__pos", F.col("__day").alias("__label"))
 
+    @classmethod
+    def covering(cls, panel: DataFrame, holidays: DataFrame, time_col: str = "date") -> OpenDayCalendar:
+        """The calendar from the open day before the first row of ``panel`` to its last row."""
+        first, last = panel.agg(F.to_date(F.min(time_col)), F.to_date(F.max(time_col))).first()
+        first, last = first or dt.date.today(), last or dt.date.today()
+        # So many days before the first row hold more weekdays than there are holidays, hence an open day.
+        back = 7 * (holidays.where(F.col("holiday") <= F.lit(first)).count() // 5 + 2)
+        start = max(dt.date.min, first - dt.timedelta(min(back, first.toordinal() - 1)))
+        return cls(panel.sparkSession, holidays, start, last)
+
     def _b(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self._broadcast else df
 

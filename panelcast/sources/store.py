@@ -2,7 +2,7 @@
 
 Layout: ``<store>/partition=<b>/part-*.parquet`` (Hive-style), where ``b`` is
 the company id modulo the bucket count, plus a small ``_manifest`` folder
-written after the data. Spark skips ``_``-prefixed entries when it scans the
+written after the data that states what the store was made from. Spark skips ``_``-prefixed entries when it scans the
 store, and a store without a manifest is incomplete (an interrupted run).
 
 Writes are rebalanced on the bucket column, so adaptive execution splits a
@@ -21,6 +21,7 @@ from panelcast.operators.buckets import bucket_of
 
 MANIFEST = "_manifest"
 BUCKET_COL = "partition"
+MANIFEST_SCHEMA = "buckets int, source_rows long, source_checksum string, settings string, complete boolean"
 
 
 def fingerprint(df: DataFrame, cols: list[str] | None = None) -> tuple[int, str]:
@@ -37,25 +38,36 @@ def _prepare(panel: DataFrame, n_buckets: int, key: str, time_col: str) -> DataF
             .sortWithinPartitions(BUCKET_COL, key, time_col))
 
 
-def write_manifest(spark: SparkSession, store_dir: str, n_buckets: int, source_rows: int = -1,
-                   source_checksum: str = "") -> None:
-    row = [(int(n_buckets), int(source_rows), str(source_checksum))]
-    (spark.createDataFrame(row, "buckets int, source_rows long, source_checksum string")
+def write_manifest(spark: SparkSession, store_dir: str, n_buckets: int, source: tuple[int, str], settings: str,
+                   complete: bool = True) -> None:
+    """State what the store holds: its bucket count, the rows it was made from and how they were filled."""
+    (spark.createDataFrame([(int(n_buckets), *source, settings, complete)], MANIFEST_SCHEMA)
      .coalesce(1).write.mode("overwrite").json(f"{store_dir}/{MANIFEST}"))
 
 
 def read_manifest(spark: SparkSession, store_dir: str):
-    """The manifest row of a complete store, or None."""
+    """The store's manifest row, or None if its first write never ended. A refresh that broke off isn't ``complete``."""
     try:
-        rows = spark.read.schema("buckets int, source_rows long, source_checksum string").json(
-            f"{store_dir}/{MANIFEST}").collect()
+        rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{store_dir}/{MANIFEST}").collect()
     except AnalysisException:
         return None
     return rows[0] if rows else None
 
 
+def holds(manifest, source: tuple[int, str], settings: str) -> bool:
+    """Whether a store is complete and was made from these rows with these settings."""
+    return (manifest is not None and bool(manifest["complete"]) and manifest["settings"] == settings
+            and (manifest["source_rows"], manifest["source_checksum"]) == source)
+
+
+def begin_refresh(spark: SparkSession, store_dir: str) -> None:
+    """Mark the store incomplete before its buckets change; ``write_manifest`` ends the refresh."""
+    old = read_manifest(spark, store_dir)
+    write_manifest(spark, store_dir, old["buckets"], (old["source_rows"], old["source_checksum"]), old["settings"], False)
+
+
 def write_store(panel: DataFrame, store_dir: str, n_buckets: int, key: str = "companyid", time_col: str = "date",
-                source: tuple[int, str] | None = None) -> None:
+                source: tuple[int, str] = (-1, ""), settings: str = "") -> None:
     """Replace the whole store with ``panel`` split into ``n_buckets`` buckets.
 
     Overwrite mode removes every bucket of the previous run, so a rerun with
@@ -64,8 +76,7 @@ def write_store(panel: DataFrame, store_dir: str, n_buckets: int, key: str = "co
     """
     spark = panel.sparkSession
     _prepare(panel, n_buckets, key, time_col).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(store_dir)
-    rows, checksum = source if source else (-1, "")
-    write_manifest(spark, store_dir, n_buckets, rows, checksum)
+    write_manifest(spark, store_dir, n_buckets, source, settings)
 
 
 def overwrite_buckets(panel: DataFrame, store_dir: str, n_buckets: int, key: str = "companyid",

@@ -21,7 +21,7 @@ from panelcast.operators.resample import ORD, Fill, resample
 from panelcast.plans.correlation_job import build_store, correlations
 from panelcast.plans.intraday import SESSION_BINS, correlate_session_sums, session_calendar
 from panelcast.session import run_dir
-from panelcast.sources.store import overwrite_buckets, read_manifest, read_store
+from panelcast.sources.store import begin_refresh, fingerprint, overwrite_buckets, read_manifest, read_store, write_manifest
 from panelcast.sources.tables import (clean_panel, load_company_returns, load_market_minutes, load_market_returns,
                                       check_unique_dates)
 from panelcast.streaming.sources import read_stream
@@ -78,10 +78,15 @@ def run_late_returns_refresh(spark: SparkSession, tables_dir: str, out_dir: str)
         b = bucket_of("companyid", n)
         merged = company.where(b.isin(touched)).unionByName(read_staged(spark, staged_dir, schema, touched))
         dense = resample(merged, "B", Fill.LINEAR).select("companyid", "date", F.col("returns").cast("float"))
+        begin_refresh(spark, store_dir)
         overwrite_buckets(dense, store_dir, n)
 
     stream = read_stream(spark, tables_dir, "late_returns")
     _run(stream, apply, f"{out_dir}/_checkpoints/late_returns")
+    manifest = read_manifest(spark, store_dir)
+    if not manifest["complete"]:
+        applied = spark.read.schema(schema).parquet(staged_dir).drop(STAGE_BUCKET, STAGE_BATCH)
+        write_manifest(spark, store_dir, n, fingerprint(company.unionByName(applied)), manifest["settings"])
     return store_dir
 
 

@@ -4,8 +4,12 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from panelcast.operators.resample import Fill, resample
-from panelcast.plans.correlation_job import TWO_YEARS, correlations, run_correlation_job
+from panelcast.plans.correlation_job import TWO_YEARS, build_store, correlations, run_correlation_job
+from panelcast.plans.jobs import refresh_store_buckets, store_company_panel, stored_panel
 from panelcast.sources import synthetic
+from panelcast.sources.calendars import OpenDayCalendar
+from panelcast.sources.store import begin_refresh
+from panelcast.sources.tables import load_company_returns
 
 
 def _inputs(spark, n_companies, n_dates, start="2016-01-01", end="2023-03-20", seed=42):
@@ -65,3 +69,33 @@ def test_restart_reuses_only_a_matching_complete_store(spark, tmp_out):
     third = run_correlation_job(changed, market, tmp_out, reuse_store=True)
     assert not third.reused_store
     assert third.result.select("companyid").distinct().count() == 3
+
+
+def test_a_store_is_not_reused_for_another_strategy_or_after_a_refresh(spark, tmp_out):
+    panel, market = _inputs(spark, 3, 900)
+    store = f"{tmp_out}/store/company_data"
+    build_store(panel, store)
+    run = lambda rows, **settings: run_correlation_job(rows, market, tmp_out, reuse_store=True, **settings).reused_store
+    assert run(panel) and not run(panel, strategy=Fill.ZERO)
+    assert not run(panel) and run(panel)
+
+    late = panel.limit(5).withColumn("returns", F.lit(0.5).cast("float")).checkpoint()
+    refresh_store_buckets(spark, panel, late, store)
+    assert run(panel.unionByName(late)) and not run(panel)
+    begin_refresh(spark, store)
+    assert not run(panel)
+
+
+def test_resume_reads_the_stored_panel(spark, sf0001):
+    store_company_panel(spark, sf0001)
+    path = stored_panel(spark, load_company_returns(spark, sf0001))
+    assert path is not None and stored_panel(spark, load_company_returns(spark, sf0001).limit(10)) is None
+
+
+def test_open_days_cover_any_dates(spark):
+    rows = [(1, "1949-12-30", 1.0), (1, "1950-01-03", 3.0), (2, "2101-01-01", 1.0), (2, "2101-01-04", 2.0)]
+    panel = spark.createDataFrame(rows, "companyid long, day string, returns double").selectExpr("companyid", "date(day) date", "returns")
+    holidays = spark.sql("select explode(array(date'1949-12-30', date'1949-12-29', date'1950-01-02', date'2101-01-03')) holiday")
+    found = resample(panel, OpenDayCalendar.covering(panel, holidays), Fill.ZERO).orderBy("companyid", "date").collect()
+    assert [(r.companyid, str(r.date), r.returns) for r in found] == [
+        (1, "1949-12-28", 1.0), (1, "1950-01-03", 3.0), (2, "2100-12-31", 1.0), (2, "2101-01-04", 2.0)]
