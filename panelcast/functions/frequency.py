@@ -23,6 +23,9 @@ Supported aliases (pandas-style offset names):
 ``<n>s`` ``<n>S``
 ========================  ==================================================
 
+Bins whose width doesn't divide a day, such as ``2D`` or ``7h``, can't all start at
+midnight. ``resample`` counts them from each series' first day (``FromFirstDay``).
+
 Table-driven calendars (exchange open days, trading sessions) live in
 :mod:`panelcast.sources.calendars` and implement the same two hooks.
 """
@@ -30,6 +33,7 @@ Table-driven calendars (exchange open days, trading sessions) live in
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -203,7 +207,7 @@ class FixedWidth(Frequency):
 
     @staticmethod
     def epoch_seconds(t: Column) -> Column:
-        days = F.unix_date(F.to_date(t)).cast("long")
+        days, t = F.unix_date(F.to_date(t)).cast("long"), t.cast("timestamp_ntz")
         return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
 
     def ordinal(self, t):
@@ -213,6 +217,33 @@ class FixedWidth(Frequency):
         return F.timestamp_add("SECOND", b.cast("long") * self.seconds, F.expr(_EPOCH_NTZ))
 
 
+class FromFirstDay(Frequency):
+    """Fixed-width bins that start at midnight of each series' own first day, labelled by their start.
+
+    Series are told apart by ``keys``. ``panel`` supplies their first days, whether
+    or not the values there are null.
+    """
+
+    def __init__(self, panel: DataFrame, seconds: int, keys: Sequence[str] = ("companyid",), time_col: str = "date"):
+        self.seconds, self.keys = int(seconds), list(keys)
+        self.name = f"{self.seconds}s from first day"
+        self.whole_days = self.seconds % 86400 == 0 and panel.schema[time_col].dataType.typeName() == "date"
+        self.time_type = "date" if self.whole_days else "timestamp_ntz"
+        self.firsts = panel.groupBy(*keys).agg(F.to_date(F.min(time_col)).alias("__first"))
+
+    def attach_ordinal(self, df, time_col, out_col):
+        since = FixedWidth.epoch_seconds(F.col(time_col)) - F.unix_date("__first").cast("long") * 86400
+        return df.join(self.firsts, self.keys).withColumn(out_col, floor_div(since, self.seconds)).drop("__first")
+
+    def attach_label(self, df, ordinal_col, out_col):
+        b = F.col(ordinal_col)
+        if self.whole_days:
+            label = F.date_add("__first", (b * (self.seconds // 86400)).cast("int"))
+        else:
+            label = F.timestamp_add("SECOND", b * self.seconds, F.col("__first").cast("timestamp_ntz"))
+        return df.join(self.firsts, self.keys).withColumn(out_col, label).drop("__first")
+
+
 _FIXED_UNITS = {"s": 1, "S": 1, "min": 60, "T": 60, "h": 3600, "H": 3600}
 
 _ALIASES = {

@@ -20,7 +20,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.frequency import Frequency, frequency
+from panelcast.functions.frequency import FixedWidth, Frequency, FromFirstDay, frequency
 from panelcast.functions.values import finite_or_null, floor_div
 
 ORD = "__bin"
@@ -161,6 +161,8 @@ def resample(df: DataFrame, freq: Frequency | str = "B", strategy=Fill.ZERO, key
     arbitrarily far ahead; it is not suitable for point-in-time backtests.
     """
     freq = frequency(freq)
+    if isinstance(freq, FixedWidth) and 86400 % freq.seconds:
+        freq = FromFirstDay(df, freq.seconds, keys, time_col)
     binned = bin_sums(df, freq, keys, time_col, value_cols)
     filled = fill_bins(binned, keys, value_cols, strategy, chunk_bins=chunk_bins)
     labelled = freq.attach_label(filled, ORD, time_col)

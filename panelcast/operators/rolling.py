@@ -1,34 +1,34 @@
-"""Trailing-window Pearson correlation computed from running sums.
+"""Trailing-window correlation and beta at a cost linear in rows.
 
 Spark evaluates a sliding ``rowsBetween(-(w-1), 0)`` frame by re-aggregating
-the whole frame for every row, which costs rows x window. Here each window's
-moments are differences of running sums (``S(i) - S(i - w)``), so the cost is
-linear in rows whatever the window length. ``F.corr`` is also avoided because
-it raises on a constant window under ANSI mode.
+the whole frame for every row, which costs rows x window. Here each key's rows
+fall into blocks one window long. Every window is then the end of one block and
+the start of the next, and the moments of both parts come from growing frames:
+one from the block's first row on, one from its last row back.
 
-Scaling: rows are windowed by ``(key, chunk)`` where a chunk is a block of
+Numerics: no value is ever subtracted from a sum again, so a huge value leaves
+no rounding error in windows that don't hold it. The parts' moments are taken
+around their own means. Results are clamped to [-1, 1].
+
+Scaling: rows are partitioned by ``(key, chunk)`` where a chunk is a run of
 consecutive ordinals. The last ``w - 1`` rows of each chunk are copied into the
 next chunk as a halo, so every window is complete inside one partition while no
 task ever holds more than ``chunk + w - 1`` rows of a key, however long or hot
 the key is.
-
-Numerics: each partition subtracts its first value before summing (large
-offsets would otherwise cancel), and a window only yields a value when both
-sides change at least once inside it, so flat stretches give null rather than
-rounding noise. Results are clamped to [-1, 1].
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.values import floor_div
 
 _CHUNK = "__rchunk"
 _SLOT = "__rslot"
+_BLOCK = "__rblock"
 
 
 def default_chunk(spark, window: int) -> int:
@@ -42,6 +42,66 @@ def default_chunk(spark, window: int) -> int:
     return max(window, threshold - (window - 1))
 
 
+def _part_moments(x_cols: Sequence[str], y_col: str, frame) -> Column:
+    """Counts, means, variances and covariances of all columns over one growing frame."""
+    y = F.col(y_col).cast("double")
+    fields = [F.avg(y).over(frame).alias("my"), F.var_pop(y).over(frame).alias("vy")]
+    for i, x_col in enumerate(x_cols):
+        x = F.col(x_col).cast("double")
+        fields += [F.count(x + y).over(frame).alias(f"n{i}"), F.avg(x).over(frame).alias(f"mx{i}"),
+                   F.var_pop(x).over(frame).alias(f"vx{i}"), F.covar_pop(x, y).over(frame).alias(f"c{i}")]
+    return F.struct(*fields)
+
+
+def _trailing_moments(df: DataFrame, keys: Sequence[str], ordinal_col: str, x_cols: Sequence[str], y_col: str,
+                      window: int, chunk_rows: int | None) -> tuple[DataFrame, list[tuple[Column, ...]]]:
+    """``df`` with helper columns, and per ``x`` the expressions ``(covariance, x variance, y variance)``.
+
+    All three are sums of squares over the trailing ``window`` rows: null unless
+    every pair is complete, and exactly zero for a side that is constant.
+    """
+    if window < 1:
+        raise ValueError("window must be at least 1")
+    w = int(window)
+    chunk = max(int(chunk_rows or default_chunk(df.sparkSession, w)), w)
+    o = F.col(ordinal_col)
+
+    df = df.withColumn(_SLOT, floor_div(o, chunk)).withColumn(_BLOCK, floor_div(o, w))
+    in_halo = F.pmod(o, F.lit(chunk)) >= chunk - (w - 1)
+    slots = F.when(in_halo, F.array(F.col(_SLOT), F.col(_SLOT) + 1)).otherwise(F.array(F.col(_SLOT)))
+    # One exchange by (key, chunk) serves the windows by chunk and by block.
+    df = df.select("*", F.explode(slots).alias(_CHUNK)).repartition(*keys, _CHUNK)
+
+    block = Window.partitionBy(*keys, _CHUNK, _BLOCK)
+    growing = (Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("__to_end", _part_moments(x_cols, y_col, block.orderBy(F.desc(ordinal_col)).rowsBetween(*growing)))
+    df = df.withColumn("__head", _part_moments(x_cols, y_col, block.orderBy(ordinal_col).rowsBetween(*growing)))
+    # The window's first row knows the moments from itself to the end of its block.
+    firsts = F.struct("__to_end", *[F.col(c).cast("double").alias(f"first_{i}") for i, c in enumerate([y_col, *x_cols])])
+    by_chunk = Window.partitionBy(*keys, _CHUNK).orderBy(_BLOCK, ordinal_col)
+    df = df.withColumn("__tail", F.lag(firsts, w - 1).over(by_chunk)).where(F.col(_CHUNK) == F.col(_SLOT))
+
+    tail, head = F.col("__tail.__to_end"), F.col("__head")
+    n_head = (F.pmod(o, F.lit(w)) + 1).cast("double")
+    n_tail = w - n_head
+
+    def joined(spread: str, mean_a: str, mean_b: str) -> Column:
+        between = (tail[mean_a] - head[mean_a]) * (tail[mean_b] - head[mean_b]) * n_tail * n_head / w
+        return F.when(n_tail > 0, tail[spread] * n_tail + head[spread] * n_head + between).otherwise(head[spread] * n_head)
+
+    def varying(number: int, col: str, spread: str, mean: str) -> Column:
+        parts_vary = (head[spread] > 0) | ((n_tail > 0) & (tail[spread] > 0))
+        varies = parts_vary | (F.col(f"__tail.first_{number}") != F.col(col).cast("double"))
+        return F.when(varies, joined(spread, mean, mean)).otherwise(F.lit(0.0))
+
+    moments = []
+    for i, x in enumerate(x_cols):
+        complete = head[f"n{i}"] + F.when(n_tail > 0, tail[f"n{i}"]).otherwise(0) == w
+        found = (joined(f"c{i}", f"mx{i}", "my"), varying(i + 1, x, f"vx{i}", f"mx{i}"), varying(0, y_col, "vy", "my"))
+        moments.append(tuple(F.when(complete, m) for m in found))
+    return df, moments
+
+
 def rolling_corr(df: DataFrame, keys: Sequence[str], ordinal_col: str, x_cols: Sequence[str], y_col: str,
                  window: int, chunk_rows: int | None = None, suffix: str = "") -> DataFrame:
     """Correlation of each ``x`` with ``y`` over the trailing ``window`` rows per key.
@@ -52,77 +112,23 @@ def rolling_corr(df: DataFrame, keys: Sequence[str], ordinal_col: str, x_cols: S
     ``x + suffix``) with its correlation: null unless all ``window`` pairs
     ending at that row are non-null and both sides vary within the window.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1")
-    keys = list(keys)
-    w = int(window)
-    chunk = max(int(chunk_rows or default_chunk(df.sparkSession, w)), w)
-    o = F.col(ordinal_col)
-    cols = df.columns
-
-    df = df.withColumn(_SLOT, floor_div(o, chunk))
-    if w > 1:
-        in_halo = F.pmod(o, F.lit(chunk)) >= chunk - (w - 1)
-        slots = F.when(in_halo, F.array(F.col(_SLOT), F.col(_SLOT) + 1)).otherwise(F.array(F.col(_SLOT)))
-    else:
-        slots = F.array(F.col(_SLOT))
-    df = df.select("*", F.explode(slots).alias(_CHUNK))
-
-    win = Window.partitionBy(*keys, _CHUNK).orderBy(ordinal_col)
-    upto = win.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    y = F.col(y_col).cast("double")
-
-    # pass 1: offsets and previous values
-    p1 = [F.first(y, ignorenulls=True).over(upto).alias("__oy"), F.lag(y).over(win).alias("__ly")]
-    for x in x_cols:
-        p1.append(F.first(F.col(x).cast("double"), ignorenulls=True).over(upto).alias(f"__ox_{x}"))
-        p1.append(F.lag(F.col(x).cast("double")).over(win).alias(f"__lx_{x}"))
-    df = df.select("*", *p1)
-
-    # pass 2: running sums over complete pairs, and running change counts
-    zero = F.lit(0.0)
-    p2 = [F.sum(F.when(y != F.col("__ly"), 1).otherwise(0)).over(upto).alias("__cy")]
-    for x in x_cols:
-        xv = F.col(x).cast("double")
-        ok = xv.isNotNull() & y.isNotNull()
-        dx = F.when(ok, xv - F.col(f"__ox_{x}")).otherwise(zero)
-        dy = F.when(ok, y - F.col("__oy")).otherwise(zero)
-        p2 += [
-            F.sum(F.when(ok, 1).otherwise(0)).over(upto).alias(f"__n_{x}"),
-            F.sum(dx).over(upto).alias(f"__sx_{x}"),
-            F.sum(dy).over(upto).alias(f"__sy_{x}"),
-            F.sum(dx * dx).over(upto).alias(f"__sxx_{x}"),
-            F.sum(dy * dy).over(upto).alias(f"__syy_{x}"),
-            F.sum(dx * dy).over(upto).alias(f"__sxy_{x}"),
-            F.sum(F.when(xv != F.col(f"__lx_{x}"), 1).otherwise(0)).over(upto).alias(f"__cx_{x}"),
-        ]
-    df = df.select("*", *p2)
-
-    # pass 3: window moments as differences of running sums
-    def windowed(c: str, span: int):
-        if span <= 0:
-            return F.lit(0)
-        return F.col(c) - F.lag(c, span, 0).over(win)
-
-    p3 = [windowed("__cy", w - 1).alias("__wcy")]
-    for x in x_cols:
-        p3 += [windowed(f"__{m}_{x}", w).alias(f"__w{m}_{x}") for m in ("n", "sx", "sy", "sxx", "syy", "sxy")]
-        p3.append(windowed(f"__cx_{x}", w - 1).alias(f"__wcx_{x}"))
-    df = df.select("*", *p3).where(F.col(_CHUNK) == F.col(_SLOT))
-
-    out = []
-    for c in cols:
-        if c in x_cols and not suffix:
-            continue
-        out.append(F.col(c))
-    for x in x_cols:
-        n = F.lit(float(w))
-        sx, sy = F.col(f"__wsx_{x}"), F.col(f"__wsy_{x}")
-        cov = n * F.col(f"__wsxy_{x}") - sx * sy
-        vx = n * F.col(f"__wsxx_{x}") - sx * sx
-        vy = n * F.col(f"__wsyy_{x}") - sy * sy
+    kept = [c for c in df.columns if suffix or c not in x_cols]
+    df, moments = _trailing_moments(df, keys, ordinal_col, x_cols, y_col, window, chunk_rows)
+    out = [F.col(c) for c in kept]
+    for x, (cov, vx, vy) in zip(x_cols, moments):
         r = F.try_divide(cov, F.sqrt(F.when((vx > 0) & (vy > 0), vx * vy)))
-        valid = (F.col(f"__wn_{x}") == w) & (F.col(f"__wcx_{x}") > 0) & (F.col("__wcy") > 0)
-        corr = F.when(valid, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-        out.append(corr.alias(x + suffix))
+        out.append(F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias(x + suffix))
     return df.select(*out)
+
+
+def rolling_beta(df: DataFrame, keys: Sequence[str], ordinal_col: str, x_col: str, y_col: str, window: int,
+                 chunk_rows: int | None = None, out_col: str = "beta") -> DataFrame:
+    """Covariance of ``x`` and ``y`` over the variance of ``y`` in the trailing ``window`` rows per key.
+
+    Takes the same input as :func:`rolling_corr` and adds ``out_col``: null unless
+    all pairs are non-null and ``y`` varies, and 0 where only ``x`` is constant.
+    """
+    kept = df.columns
+    df, [(cov, vx, vy)] = _trailing_moments(df, keys, ordinal_col, [x_col], y_col, window, chunk_rows)
+    beta = F.when(vx == 0, F.when(vy > 0, F.lit(0.0))).otherwise(cov / F.when(vy > 0, vy))
+    return df.select(*kept, beta.alias(out_col))

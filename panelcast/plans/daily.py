@@ -6,6 +6,8 @@ Parquet tables there and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from panelcast.operators.buckets import bucket_count as count_buckets
 from panelcast.operators.buckets import bucket_count_value
 from panelcast.operators.downcast import downcast_report
 from panelcast.operators.resample import ORD, Fill, resample
-from panelcast.operators.rolling import rolling_corr
+from panelcast.operators.rolling import rolling_beta
 from panelcast.plans.correlation_job import TWO_YEARS, MARKET, correlate_panel, market_bins
 from panelcast.sources import calendars
 from panelcast.sources.tables import (MEASURES, check_unique_dates, load_company_measures, load_company_returns,
@@ -48,6 +50,18 @@ def custom_business_calendar(spark: SparkSession, tables_dir: str, start: str =
     return calendars.open_days(spark, load_holidays(spark, tables_dir), start, end)
 
 
+FREQUENCIES = ["B", "D", "2D", "7H", "90min", "5000S", "W", "W-WED", "M", "MS", "Q", "QS", "A", "AS", "BM", "BMS"]
+
+
+def frequency_calendars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar of every kind of frequency from 2000-01-01 to the latest market date."""
+    end = _latest_market_date(spark, tables_dir).first()[0]
+    if end is None:
+        return spark.createDataFrame([], "frequency string, date timestamp_ntz")
+    listed = [calendars.dates_of(spark, f, HISTORY_START, end).select(F.lit(f).alias("frequency"), "date") for f in FREQUENCIES]
+    return functools.reduce(DataFrame.unionByName, listed)
+
+
 # ---- buckets and downcast check ----------------------------------------------
 
 def bucket_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,6 +152,18 @@ def resample_custom_business_days(spark: SparkSession, tables_dir: str) -> DataF
     return _resample_returns(spark, tables_dir, cal, Fill.LINEAR)
 
 
+def resample_fortnights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sums per 14 days counted from each company's own first day, zero-filled."""
+    return _resample_returns(spark, tables_dir, "14D", Fill.ZERO)
+
+
+def resample_expiry_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sums per monthly expiry cycle, which starts on a third Friday, zero-filled."""
+    first, last = read_table(spark, tables_dir, "company_returns").agg(F.to_date(F.min("date")), F.to_date(F.max("date"))).first()
+    first, last = first or HISTORY_START, last or HISTORY_START
+    return _resample_returns(spark, tables_dir, calendars.BinTable(calendars.third_fridays(spark, first, last), last), Fill.ZERO)
+
+
 # ---- alignment and rolling correlations -------------------------------------
 
 def _market_double(spark, tables_dir) -> tuple[DataFrame, int]:
@@ -166,6 +192,15 @@ def rolling_market_correlation(spark: SparkSession, tables_dir: str) -> DataFram
     return _rolling_daily(spark, tables_dir, TWO_YEARS, complete_only=False)
 
 
+def rolling_market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing 524-business-day beta: covariance with the market over the market's variance, complete windows only."""
+    market, rows = _market_double(spark, tables_dir)
+    dense = resample(load_company_returns(spark, tables_dir, narrow=False), "B", Fill.LINEAR, keep_ordinal=True)
+    paired = align_with_market(dense, market, market_rows=rows)
+    return rolling_beta(paired, ["companyid"], ORD, "returns", "market_returns", TWO_YEARS).where("beta is not null") \
+        .select("companyid", "date", "beta")
+
+
 def rolling_correlation_one_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 262-business-day correlation, complete windows only."""
     return _rolling_daily(spark, tables_dir, ONE_YEAR, complete_only=True)
@@ -287,6 +322,14 @@ SELECT companyid, date, {value} AS returns FROM win
 
 ROLLING_MARKET_CORRELATION_SQL = _rolling_sql(RESAMPLE_INTERPOLATE_SQL, 524, complete_only=False)
 ROLLING_CORRELATION_ONE_YEAR_SQL = _rolling_sql(RESAMPLE_INTERPOLATE_SQL, 262, complete_only=True)
+ROLLING_MARKET_BETA_SQL = f"""
+WITH paired AS (
+  SELECT c.companyid, c.date, c.returns AS x, CASE WHEN isfinite(m.returns) THEN m.returns END AS y
+  FROM ({RESAMPLE_INTERPOLATE_SQL}) c LEFT JOIN market_returns m ON c.date = m.date)
+SELECT companyid, date, covar_pop(x, y) OVER w / var_pop(y) OVER w AS beta FROM paired
+WINDOW w AS (PARTITION BY companyid ORDER BY date ROWS 523 PRECEDING)
+QUALIFY count(x + y) OVER w = 524 AND min(y) OVER w < max(y) OVER w
+"""
 _WEEKLY_MARKET = """SELECT DATE '1969-12-29' + (7 * b + 13)::INT AS date, sum(v) AS returns FROM (
   SELECT floor((date - DATE '1969-12-29' - 7) / 7)::BIGINT AS b, CASE WHEN isfinite(returns) THEN returns END AS v
   FROM market_returns) GROUP BY b"""
@@ -307,6 +350,25 @@ FROM ({a}) JOIN ({b}) USING (companyid, date) JOIN ({c}) USING (companyid, date)
 """
 
 
+RESAMPLE_FORTNIGHTS_SQL = """
+WITH firsts AS (SELECT companyid, min(date)::DATE AS first, max(date)::DATE AS last FROM company_returns GROUP BY companyid),
+bins AS (SELECT companyid, first, unnest(generate_series(0, (last - first) // 14)) AS b FROM firsts),
+sums AS (SELECT companyid, (date::DATE - first) // 14 AS b, sum(CASE WHEN isfinite(returns) THEN returns END) AS v
+         FROM company_returns JOIN firsts USING (companyid) GROUP BY ALL)
+SELECT companyid, first + (14 * b)::INT AS date, coalesce(v, 0.0) AS returns FROM bins LEFT JOIN sums USING (companyid, b)
+"""
+
+RESAMPLE_EXPIRY_CYCLES_SQL = """
+WITH starts AS (SELECT d::DATE AS date FROM generate_series(DATE '1900-01-01', DATE '2199-12-31', INTERVAL 1 DAY) t(d)
+                WHERE isodow(d) = 5 AND day(d) BETWEEN 15 AND 21),
+placed AS (SELECT c.companyid, s.date, CASE WHEN isfinite(returns) THEN returns END AS v
+           FROM company_returns c ASOF JOIN starts s ON c.date >= s.date),
+sums AS (SELECT companyid, date, sum(v) AS v FROM placed GROUP BY ALL),
+spans AS (SELECT companyid, min(date) AS first, max(date) AS last FROM sums GROUP BY companyid)
+SELECT p.companyid, s.date, coalesce(v, 0.0) AS returns FROM spans p JOIN starts s ON s.date BETWEEN p.first AND p.last
+LEFT JOIN sums ON sums.companyid = p.companyid AND sums.date = s.date
+"""
+
 ROLLING_CORRELATION_MULTI_SQL = _multi_rolling_sql(TWO_YEARS)
 
 # Open days as consecutive positions; a closed day takes the position of the

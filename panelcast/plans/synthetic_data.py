@@ -1,8 +1,7 @@
 """Named queries that generate synthetic inputs, and the generate-then-run entry point.
 
-The generators take their business-day calendar from the bounds of the given
-``market_returns`` table (its first and last date), so the generated data
-lives on the same calendar as the real benchmark.
+The generators take the dates of the given ``market_returns`` table as their
+calendar, so generated rows never fall on a day that the benchmark lacks.
 """
 
 from __future__ import annotations
@@ -15,34 +14,42 @@ from panelcast.plans.correlation_job import run_correlation_job
 from panelcast.plans.jobs import MARKET_CORRELATION_JOB_SQL
 from panelcast.session import run_dir
 from panelcast.sources import synthetic
-from panelcast.sources.tables import clean_panel, prepare_market, read_table, table_path
+from panelcast.sources.tables import clean_panel, load_holidays, prepare_market, read_table, table_path
 
 
-def market_calendar_bounds(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    """First and last date of the market table (one small aggregate)."""
-    row = read_table(spark, tables_dir, "market_returns").agg(F.min("date"), F.max("date")).first()
-    return row[0].isoformat(), row[1].isoformat()
+def market_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dates of the market table."""
+    return read_table(spark, tables_dir, "market_returns").select("date")
 
 
 def generate_panel(spark: SparkSession, tables_dir: str, n_companies: int = 500, n_dates: int = 4000,
                    seed: int = 42) -> DataFrame:
     """A repeatable sparse panel on the market's calendar: 500 companies x 4,000 distinct dates."""
-    start, end = market_calendar_bounds(spark, tables_dir)
-    return synthetic.generate_panel(spark, start, end, n_companies, n_dates, seed)
+    return synthetic.generate_panel(spark, n_companies=n_companies, n_dates=n_dates, seed=seed,
+                                    calendar=market_calendar(spark, tables_dir))
 
 
 def generate_market(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """A repeatable market series: one Normal(0, 0.008) return per business day of the market's calendar."""
-    start, end = market_calendar_bounds(spark, tables_dir)
-    return synthetic.generate_market(spark, start, end, seed)
+    """A repeatable market series: one Normal(0, 0.008) return per date of the market's calendar."""
+    return synthetic.generate_market(spark, seed=seed, calendar=market_calendar(spark, tables_dir))
+
+
+def generate_on_open_days(spark: SparkSession, tables_dir: str, n_companies: int = 500, n_dates: int = 4000,
+                          seed: int = 42) -> DataFrame:
+    """A synthetic panel paired with its synthetic market, both on the market dates that aren't holidays."""
+    holidays = load_holidays(spark, tables_dir).select(F.col("holiday").alias("date"))
+    calendar = market_calendar(spark, tables_dir).join(holidays, "date", "left_anti")
+    panel = synthetic.generate_panel(spark, n_companies=n_companies, n_dates=n_dates, seed=seed, calendar=calendar)
+    market = synthetic.generate_market(spark, seed=seed, calendar=calendar).withColumnRenamed("returns", "market_returns")
+    return panel.join(market, "date").select("companyid", "date", "returns", "market_returns")
 
 
 def write_inputs(spark: SparkSession, tables_dir: str, n_companies: int = 5000, n_dates: int = 4000,
                  seed: int = 42) -> DataFrame:
     """Generate and write both inputs (5,000 x 4,000 panel and the market); return the written panel."""
-    start, end = market_calendar_bounds(spark, tables_dir)
     out = run_dir(spark, "write_inputs")
-    panel_path, _ = synthetic.write_inputs(spark, out, start, end, n_companies, n_dates, seed)
+    panel_path, _ = synthetic.write_inputs(spark, out, n_companies=n_companies, n_dates=n_dates, seed=seed,
+                                           calendar=market_calendar(spark, tables_dir))
     return spark.read.parquet(panel_path)
 
 
@@ -77,4 +84,4 @@ def generate_and_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 GENERATE_AND_RUN_SQL = MARKET_CORRELATION_JOB_SQL
 
 __all__ = ["GENERATE_AND_RUN_SQL", "generate_panel", "generate_market", "write_inputs", "generate_and_run", "generate_and_run_at",
-           "market_calendar_bounds"]
+           "market_calendar", "generate_on_open_days"]

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.frequency import FixedWidth, Frequency
+from panelcast.functions.frequency import FixedWidth, Frequency, frequency
 from panelcast.functions.values import floor_div
 from panelcast.session import shared_dir
 
@@ -63,6 +63,31 @@ def month_end_calendar(spark: SparkSession, start="2000-01-01", end=None, end_fr
     return days.where(F.col("date") == F.last_day("date"))
 
 
+def third_fridays(spark: SparkSession, first, last) -> DataFrame:
+    """Third Fridays of the calendar months, from the last one on or before ``first`` to the last on or before ``last``."""
+    first = dt.date.fromisoformat(str(first)[:10])
+    # Two third Fridays lie at most 35 days apart.
+    fridays = days_between(spark, first - dt.timedelta(34), last).where((F.weekday("date") == 4) & F.dayofmonth("date").between(15, 21))
+    following = F.lead("date").over(Window.orderBy("date"))
+    return fridays.withColumn("__next", following).where(F.col("__next").isNull() | (F.col("__next") > F.lit(first))).drop("__next")
+
+
+def dates_of(spark: SparkSession, freq: str | Frequency, start, end) -> DataFrame:
+    """All points of a frequency between two inclusive dates, as timestamps in column ``date``.
+
+    Fixed widths that don't divide a day, and intraday ones, step from ``start``.
+    Of all others the points are the days that label their own bin.
+    """
+    freq = frequency(freq)
+    if isinstance(freq, FixedWidth):
+        first, last = (F.lit(str(d)[:10]).cast("timestamp_ntz") for d in (start, end))
+        steps = F.sequence(F.lit(0).cast("long"), F.floor(F.timestamp_diff("SECOND", first, last) / freq.seconds))
+        return spark.range(1).select(F.explode(steps).alias("__step")).select(
+            F.timestamp_add("SECOND", F.col("__step") * freq.seconds, first).alias("date"))
+    days = days_between(spark, start, end)
+    return days.where(freq.label(freq.ordinal(F.col("date"))) == F.col("date")).select(F.col("date").cast("timestamp_ntz"))
+
+
 def open_days(spark: SparkSession, holidays: DataFrame, start, end) -> DataFrame:
     """Weekdays between the bounds whose date the holiday table does not list.
 
@@ -88,7 +113,53 @@ def _span_days(start, end) -> int | None:
     return max(0, (d1 - d0).days + 1)
 
 
-class OpenDayCalendar(Frequency):
+class DayLookup(Frequency):
+    """Bins given by two calendar-sized tables: ``ordinals`` names each day's bin and ``labels`` each bin's date."""
+
+    ordinals: DataFrame
+    labels: DataFrame
+    start: dt.date
+    end: dt.date
+
+    @property
+    def _broadcast(self) -> bool:
+        return (self.end - self.start).days < MAX_CALENDAR_ROWS
+
+    def _b(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self._broadcast else df
+
+    def attach_ordinal(self, df, time_col, out_col):
+        j = df.join(self._b(self.ordinals), F.to_date(df[time_col]) == F.col("__day"), "left")
+        missing = F.raise_error(F.lit(f"date outside the calendar {self.start}..{self.end}"))
+        return j.withColumn(out_col, F.when(F.col("__pos").isNull(), missing.cast("long")).otherwise(F.col("__pos"))) \
+                .drop("__day", "__pos")
+
+    def attach_label(self, df, ordinal_col, out_col):
+        j = df.join(self._b(self.labels), df[ordinal_col] == F.col("__pos"), "left")
+        return j.withColumn(out_col, F.col("__label")).drop("__pos", "__label")
+
+
+class BinTable(DayLookup):
+    """Bins that the caller lists by their first days, in a table of one date column.
+
+    A bin ends the day before the next one starts, and the last bin on ``end``.
+    Each is labelled by its first day. Data outside raises an error.
+    """
+
+    def __init__(self, starts: DataFrame, end):
+        shared_dir(starts.sparkSession)
+        self.end = dt.date.fromisoformat(str(end)[:10])
+        days = starts.select(F.to_date(starts.columns[0]).alias("__label")).where(F.col("__label") <= F.lit(self.end)).distinct()
+        order = Window.orderBy("__label")
+        bins = days.select("__label", (F.row_number().over(order) - 1).cast("long").alias("__pos"),
+                           F.coalesce(F.date_sub(F.lead("__label").over(order), 1), F.lit(self.end)).alias("__last")).checkpoint()
+        first, checksum = bins.agg(F.min("__label"), F.sum(F.xxhash64("__label").cast("decimal(38,0)"))).first()
+        self.start, self.name = first or self.end, f"bins-{checksum}"
+        self.labels = bins.select("__pos", "__label")
+        self.ordinals = bins.select(F.explode(F.sequence("__label", "__last")).alias("__day"), "__pos")
+
+
+class OpenDayCalendar(DayLookup):
     """Exchange open days as bins; a weekend or holiday joins the preceding open day.
 
     The lookup covers ``start`` to ``end``; ``covering`` takes these from the data.
@@ -99,8 +170,6 @@ class OpenDayCalendar(Frequency):
     def __init__(self, spark: SparkSession, holidays: DataFrame, start, end):
         shared_dir(spark)
         self.start, self.end = dt.date.fromisoformat(str(start)[:10]), dt.date.fromisoformat(str(end)[:10])
-        n_days = (self.end - self.start).days + 1
-        self._broadcast = n_days <= MAX_CALENDAR_ROWS
         closed = holidays.where(F.col("holiday").between(F.lit(self.start), F.lit(self.end))).select("holiday").distinct()
         hol = closed.select(F.col("holiday").alias("__day"), F.lit(True).alias("__closed"))
         days = days_between(spark, self.start, self.end, "__day")
@@ -124,19 +193,6 @@ class OpenDayCalendar(Frequency):
         start = max(dt.date.min, first - dt.timedelta(min(back, first.toordinal() - 1)))
         return cls(panel.sparkSession, holidays, start, last)
 
-    def _b(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self._broadcast else df
-
-    def attach_ordinal(self, df, time_col, out_col):
-        j = df.join(self._b(self.ordinals), F.to_date(df[time_col]) == F.col("__day"), "left")
-        missing = F.raise_error(F.lit(f"date outside the open-day calendar {self.start}..{self.end}"))
-        return j.withColumn(out_col, F.when(F.col("__pos").isNull(), missing.cast("long")).otherwise(F.col("__pos"))) \
-                .drop("__day", "__pos")
-
-    def attach_label(self, df, ordinal_col, out_col):
-        j = df.join(self._b(self.labels), df[ordinal_col] == F.col("__pos"), "left")
-        return j.withColumn(out_col, F.col("__label")).drop("__pos", "__label")
-
 
 class SessionCalendar(Frequency):
     """Intraday bins of trading sessions, consecutive across open days.
@@ -159,6 +215,7 @@ class SessionCalendar(Frequency):
         self.days = days.select("__sday", (F.row_number().over(Window.orderBy("__sday")) - 1).cast("long").alias("__didx"))
         n = max_days if max_days is not None else self.days.count()
         self._broadcast = n <= MAX_CALENDAR_ROWS
+        self.bins = n * self.bins_per_day
 
     def _b(self, df):
         return F.broadcast(df) if self._broadcast else df
@@ -188,5 +245,6 @@ def session_days_from_minutes(minutes: DataFrame, ts_col: str = "ts") -> DataFra
     return minutes.select(F.to_date(ts_col).alias("date")).distinct()
 
 
-__all__ = ["business_day_calendar", "month_end_calendar", "open_days", "days_between", "OpenDayCalendar",
+__all__ = ["business_day_calendar", "month_end_calendar", "open_days", "days_between", "OpenDayCalendar", "BinTable",
+           "third_fridays", "dates_of",
            "SessionCalendar", "session_days_from_minutes", "FixedWidth"]

@@ -1,6 +1,7 @@
 """Repeatable synthetic inputs: a sparse company panel and a market series.
 
-Both are generated on a business-day calendar given by its bounds. Every
+Both are generated on a calendar: a table of dates, or all business days
+between two bounds. Every
 value is a hash of ``(seed, purpose, company, date)`` turned into a normal
 draw, so the same parameters give the same rows on any cluster layout or
 partitioning, and generation is fully parallel: companies come from
@@ -20,75 +21,63 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.frequency import BusinessDay
 from panelcast.functions.random import hashed_normal, hashed_uniform
+from panelcast.sources.calendars import MAX_CALENDAR_ROWS, business_day_calendar
 
 DEFAULT_SEED = 42
 COMPANY_SD = 0.012
 MARKET_SD = 0.008
 
 
-def _ordinal_bounds(start, end) -> tuple[int, int]:
-    """Business-day ordinals of the first and last weekday inside the inclusive bounds."""
-    s, e = dt.date.fromisoformat(str(start)[:10]), dt.date.fromisoformat(str(end)[:10])
-    while s.weekday() >= 5:
-        s += dt.timedelta(days=1)
-    while e.weekday() >= 5:
-        e -= dt.timedelta(days=1)
+def _numbered(spark: SparkSession, start, end, calendar: DataFrame | None) -> tuple[DataFrame, int]:
+    """The calendar's distinct dates with their positions from 0, and how many there are."""
+    if calendar is None:
+        calendar = business_day_calendar(spark, start, end)
+    dates = calendar.select(F.to_date(calendar.columns[0]).alias("date")).where("date is not null").distinct()
+    numbered = dates.select("date", (F.row_number().over(Window.orderBy("date")) - 1).alias("__b"))
+    return numbered, numbered.count()
 
-    def ordinal(d: dt.date) -> int:
-        m = (d - dt.date(1969, 12, 29)).days
-        return 5 * (m // 7) + min(d.weekday(), 4)
 
-    return ordinal(s), ordinal(e)
-
-
-def calendar_length(start, end) -> int:
-    b0, b1 = _ordinal_bounds(start, end)
-    return max(0, b1 - b0 + 1)
-
-
-def generate_market(spark: SparkSession, start, end, seed: int = DEFAULT_SEED, sd: float = MARKET_SD) -> DataFrame:
-    """One Normal(0, sd) return per business day between the inclusive bounds."""
-    b0, b1 = _ordinal_bounds(start, end)
-    bins = spark.range(b0, b1 + 1).select(F.col("id").alias("__b"))
-    dates = bins.select(BusinessDay().label(F.col("__b")).alias("date"))
+def generate_market(spark: SparkSession, start=None, end=None, seed: int = DEFAULT_SEED, sd: float = MARKET_SD,
+                    calendar: DataFrame | None = None) -> DataFrame:
+    """One Normal(0, sd) return per date of ``calendar``, or per business day between the inclusive bounds."""
+    dates, _ = _numbered(spark, start, end, calendar)
     return dates.select("date", hashed_normal(seed, "market", 0.0, sd, F.unix_date("date")).alias("returns"))
 
 
-def generate_panel(spark: SparkSession, start, end, n_companies: int = 500, n_dates: int = 4000,
-                   seed: int = DEFAULT_SEED, sd: float = COMPANY_SD, num_partitions: int | None = None) -> DataFrame:
-    """Companies ``0..n-1``, each with ``n_dates`` distinct business days and Normal(0, sd) returns.
+def generate_panel(spark: SparkSession, start=None, end=None, n_companies: int = 500, n_dates: int = 4000,
+                   seed: int = DEFAULT_SEED, sd: float = COMPANY_SD, num_partitions: int | None = None,
+                   calendar: DataFrame | None = None) -> DataFrame:
+    """Companies ``0..n-1``, each with ``n_dates`` distinct dates and Normal(0, sd) returns.
 
-    Asking for more dates than the calendar holds raises before any work runs.
+    The dates come from the first column of ``calendar``, which may have gaps, or
+    else are the business days between the inclusive bounds. Asking for more
+    dates than the calendar holds raises before any company is generated.
     """
-    b0, b1 = _ordinal_bounds(start, end)
-    length = b1 - b0 + 1
+    dates, length = _numbered(spark, start, end, calendar)
     if n_dates > length:
         raise ValueError(f"cannot draw {n_dates} distinct dates from a calendar of {length}")
     companies = spark.range(0, int(n_companies), 1, num_partitions).select(F.col("id").alias("companyid"))
-    cand = companies.select("companyid", F.explode(F.sequence(F.lit(b0), F.lit(b1))).alias("__b"))
+    cand = companies.select("companyid", F.explode(F.sequence(F.lit(0), F.lit(length - 1))).alias("__b"))
     key = hashed_uniform(seed, "panel-dates", F.col("companyid"), F.col("__b"))
     rank = F.row_number().over(Window.partitionBy("companyid").orderBy(key, F.col("__b")))
     chosen = cand.select("companyid", "__b", rank.alias("__r")).where(F.col("__r") <= int(n_dates))
-    dated = chosen.select("companyid", BusinessDay().label(F.col("__b")).alias("date"))
+    dated = chosen.join(F.broadcast(dates) if length <= MAX_CALENDAR_ROWS else dates, "__b")
     returns = hashed_normal(seed, "panel-returns", 0.0, sd, F.col("companyid"), F.unix_date("date"))
     return dated.select("companyid", "date", returns.alias("returns"))
 
 
 def write_inputs(spark: SparkSession, dataset_dir: str, start="2000-01-01", end=None, n_companies: int = 5000,
-                 n_dates: int = 4000, seed: int = DEFAULT_SEED) -> tuple[str, str]:
+                 n_dates: int = 4000, seed: int = DEFAULT_SEED, calendar: DataFrame | None = None) -> tuple[str, str]:
     """Generate both inputs on one calendar and write them as Parquet tables; return their paths.
 
     ``end`` defaults to the current date, resolved once here. The date count
     is checked before anything is written.
     """
-    if end is None:
-        end = dt.date.today().isoformat()
-    if n_dates > calendar_length(start, end):
-        raise ValueError(f"cannot draw {n_dates} distinct dates from a calendar of {calendar_length(start, end)}")
+    end = end or dt.date.today().isoformat()
     panel_path = f"{dataset_dir.rstrip('/')}/company_returns.parquet"
     market_path = f"{dataset_dir.rstrip('/')}/market_returns.parquet"
-    generate_panel(spark, start, end, n_companies, n_dates, seed).write.mode("errorifexists").parquet(panel_path)
-    generate_market(spark, start, end, seed).write.mode("errorifexists").parquet(market_path)
+    panel = generate_panel(spark, start, end, n_companies, n_dates, seed, calendar=calendar)
+    panel.write.mode("errorifexists").parquet(panel_path)
+    generate_market(spark, start, end, seed, calendar=calendar).write.mode("errorifexists").parquet(market_path)
     return panel_path, market_path

@@ -18,6 +18,9 @@ CASES = [
     ("resample_business_month_start", ["companyid", "date"]),
     ("resample_quarter_end", ["companyid", "date"]),
     ("resample_year_start", ["companyid", "date"]),
+    ("resample_fortnights", ["companyid", "date"]),
+    ("resample_expiry_cycles", ["companyid", "date"]),
+    ("rolling_market_beta", ["companyid", "date"]),
     ("align_market", ["companyid", "date"]),
     ("rolling_market_correlation", ["companyid", "date"]),
     ("rolling_correlation_one_year", ["companyid", "date"]),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.buckets import bucket_count, bucket_of
 from panelcast.operators.align import align_market
 from panelcast.operators.resample import ORD, Fill, fill_bins, resample
-from panelcast.operators.rolling import rolling_corr
+from panelcast.operators.rolling import rolling_beta, rolling_corr
 from panelcast.sources.tables import check_unique_dates
 
 D = dt.date
@@ -189,6 +189,30 @@ def test_large_offset_keeps_precision(spark):
     assert np.allclose(out[4:], 1.0, atol=1e-6)
 
 
+def test_huge_value_leaves_later_windows_exact(spark):
+    rng = np.random.default_rng(11)
+    xs, ys = rng.normal(size=400) * 0.01, rng.normal(size=400) * 0.01
+    xs[33] = 1e8
+    out = _corr(_dense(spark, xs, ys), 50, 128)
+    want = [np.corrcoef(xs[i - 49: i + 1], ys[i - 49: i + 1])[0, 1] for i in range(49, 400)]
+    assert np.allclose(out[49:], want, atol=1e-6)
+
+
+def test_beta_matches_brute_force_and_is_zero_for_a_flat_company(spark):
+    rng = np.random.default_rng(12)
+    xs, ys = rng.normal(size=60), rng.normal(size=60)
+    xs[20:35], ys[40:50] = 0.1, 0.2
+    out = rolling_beta(_dense(spark, xs, ys), ["k"], "i", "x", "y", 8, chunk_rows=11).orderBy("i").collect()
+    assert [r["beta"] for r in out[:7]] == [None] * 7
+    for i in range(7, 60):
+        x, y = xs[i - 7: i + 1], ys[i - 7: i + 1]
+        if len(set(y)) == 1:
+            assert out[i]["beta"] is None
+        else:
+            assert math.isclose(out[i]["beta"], np.cov(x, y)[0, 1] / np.var(y, ddof=1), abs_tol=1e-9)
+    assert out[30]["beta"] == 0
+
+
 @pytest.mark.parametrize("window,chunk", [(5, 5), (5, 7), (7, 64), (12, 13)])
 def test_rolling_matches_brute_force(spark, window, chunk):
     rng = np.random.default_rng(window * 100 + chunk)
