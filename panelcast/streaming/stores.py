@@ -1,16 +1,17 @@
-"""Streams that keep bucketed tables current with ``foreachBatch``.
-
-Each micro-batch is first staged under ``staged/bucket=<b>/batch=<id>``
-(dynamic partition overwrite, so replaying a batch id after a restart
-rewrites the same files instead of adding rows). The buckets the batch touches
-are then rebuilt from everything staged so far, and only those bucket
-directories of the output are overwritten. Rebuilding is a pure function of
-the staged data, so a replayed batch yields the same output: the sink is
-idempotent and the stream's checkpoint makes it exactly-once.
+"""Streams that keep bucketed tables current.
+
+A run takes all rows that have arrived and ends. Each micro-batch is only staged,
+under ``staged/bucket=<b>/batch=<id>``, where a replayed batch rewrites its own
+files. At the end of the run the buckets with new rows are rebuilt once from what
+is staged, so the work doesn't depend on how many files the rows came in.
+
+The last batch that a rebuild covered is noted after it. A run that broke off is
+made up for by the next: it finds the staged batches that no rebuild has covered.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,68 +26,75 @@ from panelcast.sources.store import begin_refresh, fingerprint, overwrite_bucket
 from panelcast.sources.tables import (clean_panel, load_company_returns, load_market_minutes, load_market_returns,
                                       check_unique_dates)
 from panelcast.streaming.sources import read_stream
-from panelcast.streaming.ticks import BINS_SCHEMA, close_open_bins, final_bins
+from panelcast.streaming.ticks import BINS_SCHEMA, final_bins, open_bins, watermark
 
 STAGE_BUCKET = "bucket"
 STAGE_BATCH = "batch"
 OUTPUT_BUCKETS = 64
+RETURNS_SCHEMA = "companyid bigint, date date, returns float"
+
 
+class Staging:
+    """Streamed rows by bucket and batch, and which batches the output already holds."""
 
-def stage_batch(df: DataFrame, staged_dir: str, batch_id: int, n_buckets: int, key: str = "companyid") -> list[int]:
-    """Write one micro-batch under its (bucket, batch) folders; return the buckets it touches."""
-    staged = df.withColumn(STAGE_BUCKET, bucket_of(key, n_buckets)).withColumn(STAGE_BATCH, F.lit(int(batch_id)))
-    staged = staged.persist()
-    touched = sorted(r[0] for r in staged.select(STAGE_BUCKET).distinct().collect())
-    if touched:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(STAGE_BUCKET, STAGE_BATCH).parquet(staged_dir))
-    staged.unpersist()
-    return touched
+    def __init__(self, spark: SparkSession, path: str, schema: str, n_buckets: int):
+        self.spark, self.n_buckets = spark, n_buckets
+        self.rows_dir, self.covered_dir = f"{path}/rows", f"{path}/covered"
+        self.schema = f"{schema}, {STAGE_BUCKET} int, {STAGE_BATCH} long"
 
+    def drain(self, stream: DataFrame, prepare: Callable[[DataFrame], DataFrame], checkpoint: str):
+        """Stage everything that has arrived; return the ended query."""
+        def stage(batch: DataFrame, batch_id: int) -> None:
+            rows = prepare(batch).withColumn(STAGE_BUCKET, bucket_of("companyid", self.n_buckets))
+            (rows.withColumn(STAGE_BATCH, F.lit(int(batch_id))).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(STAGE_BUCKET, STAGE_BATCH).parquet(self.rows_dir))
 
-def read_staged(spark: SparkSession, staged_dir: str, schema: str, buckets: list[int]) -> DataFrame:
-    """Staged rows of the given buckets (directory pruning on ``bucket``)."""
-    full = f"{schema}, {STAGE_BUCKET} int, {STAGE_BATCH} long"
-    return (spark.read.schema(full).parquet(staged_dir).where(F.col(STAGE_BUCKET).isin(buckets))
-            .drop(STAGE_BUCKET, STAGE_BATCH))
+        self.spark.createDataFrame([], self.schema).write.mode("append").partitionBy(STAGE_BUCKET, STAGE_BATCH).parquet(self.rows_dir)
+        self.spark.range(-1, 0).write.mode("ignore").parquet(self.covered_dir)
+        query = (stream.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        return query
 
+    def rows(self) -> DataFrame:
+        """All staged rows."""
+        return self.spark.read.schema(self.schema).parquet(self.rows_dir)
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str):
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return q
+    def uncovered(self) -> tuple[DataFrame, int | None]:
+        """Buckets with rows that the output lacks, and the last batch that brought any (None: there are none)."""
+        covered = self.spark.read.schema("id long").parquet(self.covered_dir).agg(F.max("id")).first()[0]
+        new = self.rows().where(F.col(STAGE_BATCH) > covered)
+        return new.select(STAGE_BUCKET).distinct(), new.agg(F.max(STAGE_BATCH)).first()[0]
+
+    def cover(self, batch: int) -> None:
+        """Note that the output holds all batches up to this one."""
+        self.spark.range(batch, batch + 1).write.mode("append").parquet(self.covered_dir)
 
 
 # ---- late rows into the company store ---------------------------------------
 
 def run_late_returns_refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
-    """Build the store from the main extract, then apply the late-row stream bucket by bucket."""
+    """Build the store from the main extract, then merge the late rows that have arrived into their buckets."""
     company = load_company_returns(spark, tables_dir)
     store_dir = f"{out_dir}/store/company_data"
     if read_manifest(spark, store_dir) is None:
         build_store(company, store_dir)
-    n = int(read_manifest(spark, store_dir)["buckets"])
-    staged_dir = f"{out_dir}/staged_late"
-    schema = "companyid bigint, date date, returns float"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = clean_panel(batch.select("companyid", "date", "returns"))
-        touched = stage_batch(rows, staged_dir, batch_id, n)
-        if not touched:
-            return
-        b = bucket_of("companyid", n)
-        merged = company.where(b.isin(touched)).unionByName(read_staged(spark, staged_dir, schema, touched))
-        dense = resample(merged, "B", Fill.LINEAR).select("companyid", "date", F.col("returns").cast("float"))
-        begin_refresh(spark, store_dir)
-        overwrite_buckets(dense, store_dir, n)
-
-    stream = read_stream(spark, tables_dir, "late_returns")
-    _run(stream, apply, f"{out_dir}/_checkpoints/late_returns")
     manifest = read_manifest(spark, store_dir)
-    if not manifest["complete"]:
-        applied = spark.read.schema(schema).parquet(staged_dir).drop(STAGE_BUCKET, STAGE_BATCH)
-        write_manifest(spark, store_dir, n, fingerprint(company.unionByName(applied)), manifest["settings"])
+    n = int(manifest["buckets"])
+    late = Staging(spark, f"{out_dir}/staged_late", RETURNS_SCHEMA, n)
+    late.drain(read_stream(spark, tables_dir, "late_returns"),
+               lambda batch: clean_panel(batch.select("companyid", "date", "returns")), f"{out_dir}/_checkpoints/late_returns")
+    changed, last = late.uncovered()
+    if last is None:
+        return store_dir
+    merged = (company.withColumn(STAGE_BUCKET, bucket_of("companyid", n)).unionByName(late.rows().drop(STAGE_BATCH))
+              .join(changed, STAGE_BUCKET, "left_semi").drop(STAGE_BUCKET))
+    dense = resample(merged, "B", Fill.LINEAR).select("companyid", "date", F.col("returns").cast("float"))
+    begin_refresh(spark, store_dir)
+    overwrite_buckets(dense, store_dir, n)
+    source = fingerprint(company.unionByName(late.rows().drop(STAGE_BUCKET, STAGE_BATCH)))
+    write_manifest(spark, store_dir, n, source, manifest["settings"])
+    late.cover(last)
     return store_dir
 
 
@@ -99,26 +107,22 @@ def stream_late_returns_refresh(spark: SparkSession, tables_dir: str) -> DataFra
 # ---- na-fill correlation kept current ----------------------------------------
 
 def run_na_fill_correlation(spark: SparkSession, tables_dir: str, out_dir: str, n_buckets: int = OUTPUT_BUCKETS) -> str:
-    """Maintain the na-fill two-year correlation table as company rows stream in.
+    """Bring the na-fill two-year correlation table up to the company rows that have arrived.
 
-    A row for an earlier date changes every window holding it, so each touched
-    bucket is recomputed from all its staged rows; no value is filled from the
-    future, so results only change when rows arrive.
+    A row for an earlier date changes every window holding it, so each bucket
+    with new rows is recomputed from all its staged rows; no value is filled from
+    the future, so results only change when rows arrive.
     """
     market = load_market_returns(spark, tables_dir, check=False)
     market_rows = check_unique_dates(market)
-    staged_dir, result_dir = f"{out_dir}/staged_rows", f"{out_dir}/correlations"
-    schema = "companyid bigint, date date, returns float"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = stage_batch(clean_panel(batch), staged_dir, batch_id, n_buckets)
-        if not touched:
-            return
-        rows = read_staged(spark, staged_dir, schema, touched)
-        corr = correlations(rows, market, strategy=Fill.NA, market_rows=market_rows)
-        overwrite_buckets(corr, result_dir, n_buckets)
-
-    _run(read_stream(spark, tables_dir, "company_returns"), apply, f"{out_dir}/_checkpoints/company_returns")
+    result_dir = f"{out_dir}/correlations"
+    staged = Staging(spark, f"{out_dir}/staged_rows", RETURNS_SCHEMA, n_buckets)
+    staged.drain(read_stream(spark, tables_dir, "company_returns"), clean_panel, f"{out_dir}/_checkpoints/company_returns")
+    changed, last = staged.uncovered()
+    if last is not None:
+        rows = staged.rows().join(changed, STAGE_BUCKET, "left_semi").drop(STAGE_BUCKET, STAGE_BATCH)
+        overwrite_buckets(correlations(rows, market, strategy=Fill.NA, market_rows=market_rows), result_dir, n_buckets)
+        staged.cover(last)
     return result_dir
 
 
@@ -133,33 +137,27 @@ def stream_na_fill_correlation(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_intraday_market_correlation(spark: SparkSession, tables_dir: str, out_dir: str,
                                     n_buckets: int = OUTPUT_BUCKETS) -> str:
-    """Stream final five-minute bins and keep each touched company's session correlation current."""
+    """Stream final five-minute bins and bring the session correlation of each company with new ones up to date.
+
+    Bins still open when the feed ends count as they stand. They aren't staged, so
+    the next run replaces them by what the stream has made of them since.
+    """
     cal = session_calendar(spark, tables_dir)
     minutes = load_market_minutes(spark, tables_dir)
-    staged_dir, result_dir = f"{out_dir}/staged_bins", f"{out_dir}/correlations"
-    last_batch = [-1]
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        last_batch[0] = max(last_batch[0], batch_id)
-        touched = stage_batch(batch.select("companyid", "ts", "returns", "ticks"), staged_dir, batch_id, n_buckets)
-        if not touched:
-            return
-        bins = read_staged(spark, staged_dir, BINS_SCHEMA, touched)
-        sums = cal.attach_ordinal(bins.select("companyid", "ts", "returns"), "ts", ORD) \
-            .groupBy("companyid", ORD).agg(F.sum("returns").alias("returns"))
-        corr = correlate_session_sums(sums, minutes, cal, SESSION_BINS)
-        overwrite_buckets(corr, result_dir, n_buckets, time_col="ts")
-
-    q = _run(final_bins(read_stream(spark, tables_dir, "intraday_returns")), apply, f"{out_dir}/_checkpoints/bins")
-    # a bounded replay ends with bins still open: close them as one more batch
-    wm = ((q.lastProgress or {}).get("eventTime") or {}).get("watermark")
-    wm = wm.replace("T", " ").replace("Z", "") if wm else None
-    sink_dir, tail_dir = f"{out_dir}/emitted", f"{out_dir}/tail"
-    emitted = spark.read.schema(f"{BINS_SCHEMA}, {STAGE_BUCKET} int, {STAGE_BATCH} long").parquet(staged_dir) \
-        .select("companyid", "ts", "returns", "ticks")
-    emitted.write.mode("errorifexists").parquet(sink_dir)
-    close_open_bins(spark, tables_dir, sink_dir, tail_dir, wm)
-    apply(spark.read.schema(BINS_SCHEMA).parquet(tail_dir), last_batch[0] + 1)
+    result_dir, tail_dir = f"{out_dir}/correlations", f"{out_dir}/tails/{uuid.uuid4().hex}"
+    staged = Staging(spark, f"{out_dir}/staged_bins", BINS_SCHEMA, n_buckets)
+    query = staged.drain(final_bins(read_stream(spark, tables_dir, "intraday_returns")), lambda bins: bins, f"{out_dir}/_checkpoints/bins")
+    open_bins(spark, tables_dir, staged.rows(), watermark(query)).write.parquet(tail_dir)
+
+    tail = spark.read.schema(BINS_SCHEMA).parquet(tail_dir).withColumn(STAGE_BUCKET, bucket_of("companyid", n_buckets))
+    changed, last = staged.uncovered()
+    changed = changed.unionByName(tail.select(STAGE_BUCKET)).distinct()
+    bins = staged.rows().drop(STAGE_BATCH).unionByName(tail).join(changed, STAGE_BUCKET, "left_semi")
+    sums = cal.attach_ordinal(bins.select("companyid", "ts", "returns"), "ts", ORD) \
+        .groupBy("companyid", ORD).agg(F.sum("returns").alias("returns"))
+    overwrite_buckets(correlate_session_sums(sums, minutes, cal, SESSION_BINS), result_dir, n_buckets, time_col="ts")
+    if last is not None:
+        staged.cover(last)
     return result_dir
 
 

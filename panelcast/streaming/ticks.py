@@ -15,6 +15,7 @@ been seen, when every tick that can count for it has arrived.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.frequency import FixedWidth
 from panelcast.functions.values import finite_or_null
 from panelcast.session import run_dir
+from panelcast.sources.tables import load_ticks
 from panelcast.streaming.sources import event_time, read_stream
 
 DEDUP_DELAY = "1 hour"
@@ -96,38 +98,38 @@ def stream_tick_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(run.output)
 
 
-def close_open_bins(spark: SparkSession, tables_dir: str, bins_path: str, tail_path: str, after) -> None:
-    """Write the bins a bounded replay left open (not yet in the sink's table) to ``tail_path``.
+def watermark(query) -> str | None:
+    """The watermark an ended query reached, as wall-clock text."""
+    text = ((query.lastProgress or {}).get("eventTime") or {}).get("watermark")
+    return text.replace("T", " ").replace("Z", "") if text else None
+
+
+def open_bins(spark: SparkSession, tables_dir: str, emitted: DataFrame, after: str | None) -> DataFrame:
+    """The bins that a stream has left open at the end of the feed, as they stand.
 
     Only ticks whose bin could still be open are read (the filter on ``ts``
-    reaches the Parquet scan). The sink's folder is read through its commit
-    log, so the tail goes to its own folder.
+    reaches the Parquet scan).
     """
-    from panelcast.sources.tables import load_ticks
-
     ticks = load_ticks(spark, tables_dir)
     if after is not None:
         lower = F.lit(after).cast("timestamp_ntz") - F.expr(f"INTERVAL {BIN_SECONDS + 60 * LATE_MINUTES + 3600} SECONDS")
         ticks = ticks.where(F.col("ts") >= lower)
-    done = spark.read.schema(BINS_SCHEMA).parquet(bins_path).select("companyid", "ts")
-    rest = batch_bins(ticks).join(done, ["companyid", "ts"], "left_anti")
-    rest.write.mode("errorifexists").parquet(tail_path)
+    return batch_bins(ticks).join(emitted.select("companyid", "ts"), ["companyid", "ts"], "left_anti")
 
 
 def run_intraday_bins(spark: SparkSession, tables_dir: str, out_dir: str, close_at_end: bool = True) -> StreamRun:
-    """Stream final five-minute bins into a Parquet table; optionally close the open ones when the feed ends."""
-    run = StreamRun(f"{out_dir}/bins", f"{out_dir}/_checkpoints/bins", f"{out_dir}/bins_tail" if close_at_end else None)
+    """Stream final five-minute bins into a Parquet table; optionally list the bins still open when the feed ends.
+
+    Each run has its own folder for these, so a later run in the same ``out_dir``
+    goes on with the stream and counts every bin once.
+    """
+    run = StreamRun(f"{out_dir}/bins", f"{out_dir}/_checkpoints/bins", f"{out_dir}/tails/{uuid.uuid4().hex}" if close_at_end else None)
     bins = final_bins(read_stream(spark, tables_dir, "intraday_returns"))
     q = (bins.writeStream.format("parquet").option("checkpointLocation", run.checkpoint)
          .outputMode("append").trigger(availableNow=True).start(run.output))
     q.awaitTermination()
     if close_at_end:
-        wm = None
-        progress = q.lastProgress or {}
-        wm_text = (progress.get("eventTime") or {}).get("watermark")
-        if wm_text:
-            wm = wm_text.replace("T", " ").replace("Z", "")
-        close_open_bins(spark, tables_dir, run.output, run.tail, wm)
+        open_bins(spark, tables_dir, spark.read.schema(BINS_SCHEMA).parquet(run.output), watermark(q)).write.parquet(run.tail)
     return run
 
 
