@@ -32,6 +32,7 @@ from panelcast.session import shared_dir
 
 MISS = 1e-5  # highest chance that a pair just at the threshold shares no table key
 MAX_BROADCAST_IDS = 4_000_000  # about 100 MB once hashed; above it the join shuffles
+COPY_PARTS = 32  # tasks that the copies of one text are dealt over
 _SIGNATURE = "doc_id long, n_shingles long, digest_1 long, digest_2 long, first array<long>, second array<long>"
 
 
@@ -168,7 +169,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     signatures = texts.mapInArrow(lambda b: _signatures(b, width, m), _SIGNATURE).checkpoint()
     classes = (signatures.where("n_shingles > 0 and doc_id is not null")
                .groupBy("digest_1", "digest_2", "n_shingles")
-               .agg(F.min("doc_id").alias("id"), F.first("first").alias("first"), F.first("second").alias("second")))
+               .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("first").alias("first"), F.first("second").alias("second")))
 
     # One shuffle on the first half-key serves both windows: ids whose first half-key nobody shares go before the second expands.
     in_first, in_key = Window.partitionBy("key_1"), Window.partitionBy("key_1", "key_2")
@@ -182,8 +183,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     close = F.least("size", "hub.size") * 100 >= F.greatest("size", "hub.size") * percent
     pairs = buckets.where(close & (F.col("id") != F.col("hub.id"))).select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
-    equal = (signatures.where("n_shingles > 0").join(classes.select("digest_1", "digest_2", "n_shingles", "id"),
-                                                     ["digest_1", "digest_2", "n_shingles"]).select("doc_id", "id"))
+    # A text may have very many copies, so its class is laid out once per part and the copies are dealt over the parts.
+    same = ["digest_1", "digest_2", "n_shingles", "part"]
+    copied = classes.where("copies > 1").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1)))).select(*same, "id")
+    equal = (signatures.where("n_shingles > 0").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).cast("int"))
+             .join(copied, same, "left").select("doc_id", F.coalesce("id", "doc_id").alias("id")))
     links = _confirmed(pairs, sets, percent).checkpoint()
     labels = components(links).checkpoint()
     more = _between_components(buckets, links, labels, sets, percent).checkpoint()
