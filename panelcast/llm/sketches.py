@@ -1,8 +1,8 @@
-"""Document fingerprints: threshold-scaled sketches of word shingles.
+"""Document fingerprints: sorted hashes of all word shingles.
 
-A sketch keeps every shingle hash below a fixed fraction of the hash range. Its
-size follows the text's, so a short passage can be compared with a long document,
-and the sketch of joined texts is the union of theirs, cut at the same threshold.
+A sketch holds the hash of every different shingle. So a passage of a few words is
+found in a long document, what two texts have in common is counted and not
+estimated, and the sketch of joined texts holds the union of theirs.
 """
 
 from __future__ import annotations
@@ -11,15 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = 5
-FRACTION = 8  # one hash in so many is kept
 
 
 def with_sketch(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the sketch of column ``text`` as the sorted array ``name`` of 64-bit hashes.
 
     Shingles are runs of five words as written. A text of fewer words is one
-    shingle. The smallest hash is always kept, so that only texts without words,
-    and null, have an empty sketch.
+    shingle. Only texts without words, and null, have an empty sketch.
     """
     words = F.filter(F.split(F.translate(text, "\t\n\r", "   "), " "), lambda w: w != "")
     hashed = rows.withColumn("_words", F.coalesce(words, F.array().cast("array<string>")))
@@ -27,21 +25,17 @@ def with_sketch(rows: DataFrame, text: str, name: str) -> DataFrame:
     last = F.size("_words") - WORDS
     shingles = F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(*(F.get("_words", i + k) for k in range(WORDS)))))
     shingles = shingles.otherwise(F.when(F.size("_words") > 0, F.array(F.xxhash64("_words"))).otherwise(F.array().cast("array<long>")))
-    bound = -(1 << 63) + (1 << 64) // FRACTION
-    hashed = hashed.withColumn("_words", shingles)
-    hashed = hashed.withColumn("_low", F.filter("_words", lambda h: h < bound))
-    sketch = F.when((F.size("_low") > 0) | (F.size("_words") == 0), F.col("_low")).otherwise(F.array(F.array_min("_words")))
-    return hashed.withColumn(name, F.array_sort(F.array_distinct(sketch))).drop("_words", "_low")
+    return hashed.withColumn(name, F.array_sort(F.array_distinct(shingles))).drop("_words")
 
 
 def likeness(one: str, two: str) -> Column:
-    """Estimated share of common shingles among all shingles of two texts; 1 if neither has any."""
+    """Share of common shingles among all shingles of two texts; 1 if neither has any."""
     union = F.size(F.array_union(one, two))
     return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(one, two)) / union)
 
 
 def containment(part: str, whole: str) -> Column:
-    """Estimated share of the shingles of ``part`` that ``whole`` has too; 1 if ``part`` has none."""
+    """Share of the shingles of ``part`` that ``whole`` has too; 1 if ``part`` has none."""
     return F.when(F.size(part) == 0, 1.0).otherwise(F.size(F.array_intersect(part, whole)) / F.size(part))
 
 

@@ -17,6 +17,24 @@ def test_estimates_follow_the_texts(spark):
     assert inside == pytest.approx(1, abs=0.02) and alike == pytest.approx(0.1, abs=0.03) and half_alike == pytest.approx(1 / 3, abs=0.05)
 
 
+def test_short_texts_are_compared_exactly(spark):
+    def shingles(words):
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    rng, rows, expected = random.Random(5), [], []
+    for n in range(10, 61):
+        whole = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+        part = whole[100 : 100 + n]
+        edited = part[: n - n // 3] + whole[: n // 3]
+        rows.append((n, " ".join(part), " ".join(edited), " ".join(whole)))
+        expected.append((1.0, len(shingles(part) & shingles(edited)) / len(shingles(part) | shingles(edited))))
+    found = spark.createDataFrame(rows, "n int, part string, edited string, whole string")
+    for c in ("part", "edited", "whole"):
+        found = with_sketch(found, c, f"s_{c}")
+    found = found.orderBy("n").select(containment("s_part", "s_whole"), likeness("s_part", "s_edited")).collect()
+    assert [tuple(r) for r in found] == [pytest.approx(e) for e in expected]
+
+
 def test_sketches_merge(spark):
     one, two = " ".join(f"a{i}" for i in range(900)), " ".join(f"b{i}" for i in range(900))
     rows = spark.createDataFrame([(one, two, f"{one} {two}")], "a string, b string, c string")
