@@ -4,6 +4,9 @@ A test item may differ from a document's passage by a number of edits in
 proportion to its length. Cut into one more piece than that, at least one piece
 must occur unchanged. An automaton finds all pieces of all items in one pass over
 a document, and Myers' bit-parallel edit distance checks the text around the hits.
+
+Short items are searched as they are and must begin and end where words do. Only
+those that say too little to tell a passage, such as "on the other hand", are left out.
 """
 
 from __future__ import annotations
@@ -15,13 +18,17 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ERROR_RATE = 0.05  # edits allowed per character of an item
-MIN_CHARS = 40  # shorter items occur by chance and are not searched
+EDITED_CHARS = 40  # shorter items must occur unchanged
+MIN_WORDS, MIN_TELLING = 4, 2  # different words that a short item needs, and how many of them must be more than grammar
 BLOCK_CHARS = 4_000_000  # item text sent to the executors at once; larger benchmarks are searched block by block
+LANGUAGES = "danish dutch english finnish french german hungarian italian norwegian portuguese russian spanish swedish turkish".split()
 _BREAKS = re.compile(r"[\W_]+")
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")  # scripts without spaces between words
 
 
 def normalized(text: str) -> str:
@@ -29,6 +36,31 @@ def normalized(text: str) -> str:
     return _BREAKS.sub(" ", text.lower()).strip()
 
 
+@functools.cache
+def _grammar() -> list[frozenset[str]]:
+    """The stop words of each language that Spark has a list for, normalised."""
+    return [frozenset(w for line in StopWordsRemover.loadDefaultStopWords(language) for w in normalized(line).split()) for language in LANGUAGES]
+
+
+def tells_a_passage(text: str) -> bool:
+    """Whether a short normalised text says enough to occur only where it was copied.
+
+    It needs ``MIN_WORDS`` different words, ``MIN_TELLING`` of them outside the stop
+    words of any one language. From Hebrew on, scripts leave out vowels or spaces or
+    join grammar to words, so two different letters of a word count as one such word.
+    """
+    words = set(text.split())
+    dense = {w for w in words if w[0] >= "\u0590"}
+    extra = sum(len(set(w)) for w in dense) / 2
+    telling = min(len(words - dense - stops) for stops in _grammar())
+    return len(words - dense) + extra >= MIN_WORDS and telling + extra >= MIN_TELLING
+
+
+def _at_word_ends(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across ``start`` or ``end``."""
+    return all(at in (0, len(text)) or " " in text[at - 1 : at + 1] or _UNSPACED.search(text, at - 1, at + 1) for at in (start, end))
+
+
 def edit_distance(pattern: str, text: str, most: int) -> int | None:
     """Smallest edit distance of ``pattern`` to any passage of ``text``, None above ``most``.
 
@@ -57,7 +89,7 @@ class Items:
     """The normalised items of one block and the automaton of their pieces."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.texts = [(item, text, int(len(text) * ERROR_RATE)) for item, text in items]
+        self.texts = [(item, text, int(len(text) * ERROR_RATE) if len(text) >= EDITED_CHARS else 0) for item, text in items]
         pieces = defaultdict(list)
         for i, (_, text, edits) in enumerate(self.texts):
             cuts = [len(text) * k // (edits + 1) for k in range(edits + 2)]
@@ -76,6 +108,10 @@ class Items:
                 starts[i].add(end + 1 - offset)
         for i, found in starts.items():
             item, pattern, edits = self.texts[i]
+            if not edits:
+                if any(_at_word_ends(text, start, start + len(pattern)) for start in found):
+                    yield item, 0
+                continue
             if pattern in text:
                 yield item, 0
                 continue
@@ -121,7 +157,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        stored = tuple(sorted((r.item_id, t) for r in rows if len(t := normalized(r.text)) >= MIN_CHARS))
+        stored = tuple(sorted((r.item_id, t) for r in rows if len(t := normalized(r.text)) >= EDITED_CHARS or tells_a_passage(t)))
         if stored:
             shared = spark.sparkContext.broadcast(stored)
             found.append(texts.mapInArrow(lambda b, s=shared: _search(b, s), "doc_id long, item_id long, distance long"))
