@@ -27,6 +27,8 @@ ORDER = 3
 SAMPLE_DOCUMENTS = 2_000  # expected number of labelled documents per language that the trees are fitted on
 MAX_CONTEXTS = 12_000  # contexts of full length kept, the most frequent first; the others are scored by their last bytes
 UNKNOWN = "und"
+FOREIGN = 3  # a text that takes so many times the usual code length of its language is in another one
+SPARE = 150  # nats that any text may take besides, so that one number or address doesn't decide about a short text
 
 
 def _symbols(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> Iterator[np.ndarray]:
@@ -61,6 +63,7 @@ class ContextTrees:
     codes: np.ndarray
     contexts: np.ndarray
     costs: np.ndarray
+    usual: np.ndarray  # nats per byte of the learned texts under their own language, each byte coded without its own count
 
     def lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Code length of each text of a run under each language."""
@@ -96,9 +99,10 @@ def _compile(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> ContextTrees:
     contexts = firsts[ORDER - 1] + np.arange(size**ORDER) % size ** (ORDER - 1)
     contexts[kept] = firsts[ORDER] + np.arange(len(kept))
     costs = np.empty((len(languages), firsts[ORDER] + len(kept), size), np.float32)
+    usual = np.empty(len(languages))
     for i, lang in enumerate(languages):
         now, context, n = grams[lang]
-        shorter = np.full((1, size), 1 / 256)
+        shorter, unseen = np.full((1, size), 1 / 256), np.full(len(n), 1 / 256)
         for length in range(ORDER + 1):
             if length < ORDER:
                 rows, parents = context % size**length, np.arange(size**length) % max(1, size ** (length - 1))
@@ -111,8 +115,14 @@ def _compile(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> ContextTrees:
             below = shorter[parents]
             chances = np.where(table > 0, table, distinct * below) / np.maximum(sums + distinct, 1)
             shorter = np.where(sums > 0, chances, below)
+            row, byte = rows[inside], now[inside]
+            others, rest = table[row, byte] - 1, sums[row, 0] - 1
+            kinds = distinct[row, 0] - (others == 0)
+            left = np.where(others > 0, others, kinds * unseen[inside]) / np.maximum(rest + kinds, 1)
+            unseen[inside] = np.where(rest > 0, left, unseen[inside])
             costs[i, firsts[length] : firsts[length] + len(parents)] = -np.log(shorter)
-    return ContextTrees(languages, codes, contexts.astype(np.int32), costs)
+        usual[i] = -np.average(np.log(unseen), weights=n)
+    return ContextTrees(languages, codes, contexts.astype(np.int32), costs, usual)
 
 
 def fit(labelled: DataFrame) -> ContextTrees | None:
@@ -141,23 +151,27 @@ def _predict(batches: Iterator[pa.RecordBatch], trees: ContextTrees) -> Iterator
             best = lengths.argmin(1)
             scores = 1 / np.exp(lengths.min(1, keepdims=True) - lengths).sum(1)
             known = np.diff(offsets) > 0
+            learned = known & (lengths.min(1) <= FOREIGN * trees.usual[best] * np.diff(offsets) + SPARE)
             langs = [trees.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
-            yield pa.RecordBatch.from_arrays([batch.column(0)[row : row + len(langs)], pa.array(langs), pa.array(scores * known)], ["key", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0)[row : row + len(langs)], pa.array(langs), pa.array(scores * known), pa.array(learned)],
+                                             ["key", "lang_pred", "score", "learned"])
 
 
 def identify(documents: DataFrame, trees: ContextTrees | None, key: str = "doc_id") -> DataFrame:
-    """Predict the language of every whole ``text``: columns ``key``, ``lang_pred`` and ``score``.
+    """Predict the language of every whole ``text``: columns ``key``, ``lang_pred``, ``score`` and ``learned``.
 
     ``score`` is the probability of the language given the text, all languages
-    being equally likely beforehand. Texts that are null or have no letter, and
-    all texts without fitted trees, get ``und`` and 0.
+    being equally likely beforehand. It compares the learned languages only;
+    ``learned`` tells whether the text is in one of them at all, by its code length
+    beside that of learned texts. Texts that are null or have no letter, and
+    all texts without fitted trees, get ``und``, 0 and false.
     """
     kind = documents.schema[key].dataType.simpleString()
     if trees is None:
-        return documents.select(F.col(key).alias("key"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return documents.select(F.col(key).alias("key"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("learned"))
     shared = documents.sparkSession.sparkContext.broadcast(trees)
     texts = documents.select(F.col(key).alias("key"), F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("string")).alias("text"))
-    return texts.mapInArrow(lambda b: _predict(b, shared.value), f"key {kind}, lang_pred string, score double")
+    return texts.mapInArrow(lambda b: _predict(b, shared.value), f"key {kind}, lang_pred string, score double, learned boolean")
 
 
 def held_out(doc_id: str = "doc_id"):
