@@ -23,8 +23,7 @@ MAX_BROADCAST_SOURCES = 200_000  # rows of a few dozen bytes; above it the join
 
 def word_count(text: str) -> Column:
     """Number of white-space separated words, at least one."""
-    spaced = F.translate(text, "\t\n\r", "   ")
-    return F.coalesce(F.greatest(F.lit(1), F.length(spaced) - F.length(F.replace(spaced, F.lit(" "))) + 1), F.lit(1)).cast("long")
+    return F.coalesce(F.greatest(F.lit(1), F.regexp_count(F.col(text), F.lit(r"\S+"))), F.lit(1)).cast("long")
 
 
 def _measures(sources: DataFrame, exponents: list[float], measure: str) -> list[float]:

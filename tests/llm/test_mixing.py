@@ -36,3 +36,10 @@ def test_odd_rows(spark, documents):
     found = mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert {r.document.doc_id for r in found} == {None, 1, 2}
     assert mix(documents.limit(0)).count() == 0
+
+
+def test_white_space_adds_no_tokens(spark):
+    texts = ["if x:\n        return  y\n\n\n", "a\tb", "one", " \n ", "", None]
+    rows = [(i, t, "s") for i, t in enumerate(texts)]
+    found = mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.document.doc_id: r.tokens for r in found} == {0: 4, 1: 2, 2: 1, 3: 1, 4: 1, 5: 1}
