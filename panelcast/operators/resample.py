@@ -7,7 +7,7 @@ interpolation by bin position.
 Plan shape: one partial + final hash aggregate on ``(key, bin)``, one exchange
 on ``(key, chunk)``, a windowed scan inside each chunk, a small per-chunk
 summary that carries values across chunk boundaries, then ``explode`` of each
-gap. Work is split by ``(key, chunk)`` instead of by key alone, so a key holding
+gap, chunk by chunk. Work is split by ``(key, chunk)`` instead of by key alone, so a key holding
 a large share of the rows still spreads over many tasks, and no window ever
 buffers more than one chunk of a key's bins.
 """
@@ -112,22 +112,40 @@ def fill_bins(binned: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
     wk = Window.partitionBy(*keys).orderBy(_CHUNK)
     carry = [F.lead("__first_b").over(wk).alias("__carry_next_b")]
     if linear:
+        upto = wk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         before = wk.rowsBetween(Window.unboundedPreceding, -1)
         for v in value_cols:
             carry.append(F.last(f"__lnn_{v}", ignorenulls=True).over(before).alias(f"__cp_{v}"))
+            carry.append(F.last(f"__lnn_{v}", ignorenulls=True).over(upto).alias(f"__P_{v}"))
             carry.append(_lead_non_null(f"`__fnn_{v}`").over(wk).alias(f"__cn_{v}"))
     summary = summary.select(*keys, _CHUNK, *carry)
 
-    joined = scanned.join(summary, on=[*keys, _CHUNK], how="inner")
-    next_b = F.coalesce(F.col("__next_b"), F.col("__carry_next_b"))
+    # A bin with rows opens the gap up to the next one, but only to the end of its chunk.
+    joined = scanned.join(summary.drop(*[f"__P_{v}" for v in value_cols]), on=[*keys, _CHUNK], how="inner")
+    chunk_end = F.when(F.col("__carry_next_b").isNotNull(), (F.col(_CHUNK) + 1) * chunk_bins - 1)
+    last = F.coalesce(F.col("__next_b") - 1, chunk_end, b)
     i = "__i"
     pre = [F.col(k) for k in keys] + [b.alias("__b0")] + [F.col(v) for v in value_cols]
     if linear:
         for v in value_cols:
             pre.append(F.coalesce(F.col(f"__p_{v}"), F.col(f"__cp_{v}")).alias(f"__P_{v}"))
             pre.append(F.coalesce(F.col(f"__n_{v}"), F.col(f"__cn_{v}")).alias(f"__N_{v}"))
-    pre.append(F.explode(F.sequence(b, F.coalesce(next_b - 1, b))).alias(i))
-    exploded = joined.select(*pre)
+    exploded = joined.select(*pre, F.explode(F.sequence(b, last)).alias(i))
+
+    # The rest of a gap that reaches into later chunks is cut into one piece per chunk. The
+    # pieces are dealt out before their bins are listed, so a long gap is no single task's work.
+    # The number is given since they are so small until then that Spark would put them together.
+    parts = int(binned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    next_b, piece = F.col("__carry_next_b"), F.col("__piece")
+    pieces = (summary.where(next_b.isNotNull())
+              .select("*", F.explode(F.sequence(F.col(_CHUNK) + 1, floor_div(next_b, chunk_bins))).alias("__piece"))
+              .where(piece * chunk_bins < next_b).repartition(parts, *keys, "__piece"))
+    rest = [F.col(k) for k in keys] + [F.lit(None).cast("long").alias("__b0")] + [F.lit(None).cast("double").alias(v) for v in value_cols]
+    if linear:
+        for v in value_cols:
+            rest += [F.col(f"__P_{v}"), F.col(f"__cn_{v}").alias(f"__N_{v}")]
+    bins = F.sequence(piece * chunk_bins, F.least((piece + 1) * chunk_bins, next_b) - 1)
+    exploded = exploded.unionByName(pieces.select(*rest, F.explode(bins).alias(i)))
 
     at_obs = F.col(i) == F.col("__b0")
     out = [F.col(k) for k in keys] + [F.col(i).alias(ordinal_col)]

@@ -28,7 +28,7 @@ from panelcast.operators.resample import ORD, Fill, bin_sums, resample
 from panelcast.operators.rolling import rolling_corr
 from panelcast.session import shared_dir
 from panelcast.sources.export import export_csv
-from panelcast.sources.store import BUCKET_COL, fingerprint, holds, read_manifest, read_store, write_store
+from panelcast.sources.store import BUCKET_COL, fingerprint, holds, read_manifest, read_store, write_source, write_store
 from panelcast.sources.tables import check_unique_dates
 
 TWO_YEARS = 2 * 262  # business days in the trailing correlation window
@@ -87,19 +87,19 @@ def correlate_panel(dense: DataFrame, market_on_bins: DataFrame, freq: Frequency
 
 def correlations(company: DataFrame, market: DataFrame, freq="B", strategy=Fill.LINEAR, window: int = TWO_YEARS,
                  value_cols: Sequence[str] = ("returns",), market_mode: str = "date", narrow: bool = True,
-                 market_rows: int | None = None) -> DataFrame:
+                 market_rows: int | None = None, keys: Sequence[str] = ("companyid",)) -> DataFrame:
     """The job's result without the store and export: complete-window correlations as float.
 
     Filled values are narrowed to float exactly as the store keeps them, so
     this equals what the job computes from its stored panel.
     """
     freq = frequency(freq)
-    dense = resample(company, freq, strategy, value_cols=value_cols, keep_ordinal=True)
+    dense = resample(company, freq, strategy, keys, value_cols=value_cols, keep_ordinal=True)
     if narrow:
-        dense = dense.select("companyid", "date", ORD, *[F.col(v).cast("float").alias(v) for v in value_cols])
+        dense = dense.select(*keys, "date", ORD, *[F.col(v).cast("float").alias(v) for v in value_cols])
     mk = market_bins(market, freq, market_mode)
-    corr = correlate_panel(dense, mk, freq, window, value_cols, market_rows=market_rows)
-    return corr.select("companyid", "date", *[F.col(v).cast("float").alias(v) for v in value_cols])
+    corr = correlate_panel(dense, mk, freq, window, value_cols, keys, market_rows=market_rows)
+    return corr.select(*keys, "date", *[F.col(v).cast("float").alias(v) for v in value_cols])
 
 
 def store_settings(freq="B", strategy=Fill.LINEAR, value_cols: Sequence[str] = ("returns",)) -> str:
@@ -109,19 +109,28 @@ def store_settings(freq="B", strategy=Fill.LINEAR, value_cols: Sequence[str] = (
 
 def build_store(company: DataFrame, store_dir: str, freq="B", strategy=Fill.LINEAR,
                 value_cols: Sequence[str] = ("returns",), n_buckets: int | None = None,
-                source: tuple[int, str] | None = None) -> int:
-    """Resample the company panel and replace the bucketed store with it; return the bucket count."""
+                source: tuple[int, str] | None = None, keep_source: bool = False) -> int:
+    """Resample the company panel and replace the bucketed store with it; return the bucket count.
+
+    ``keep_source`` also keeps the company rows by bucket, for later refreshes.
+    """
     freq = frequency(freq)
     if n_buckets is None:
         n_buckets = bucket_count_value(company)
     dense = resample(company, freq, strategy, value_cols=value_cols)
     dense = dense.select("companyid", "date", *[F.col(v).cast("float").alias(v) for v in value_cols])
     write_store(dense, store_dir, n_buckets, source=source or fingerprint(company), settings=store_settings(freq, strategy, value_cols))
+    if keep_source:
+        write_source(company, store_dir, n_buckets)
     return n_buckets
 
 
+def result_schema(value_cols: Sequence[str] = ("returns",)) -> str:
+    return "companyid bigint, date date, " + ", ".join(f"{v} float" for v in value_cols)
+
+
 def store_schema(value_cols: Sequence[str]) -> str:
-    return "companyid bigint, date date, " + ", ".join(f"{v} float" for v in value_cols) + f", {BUCKET_COL} int"
+    return f"{result_schema(value_cols)}, {BUCKET_COL} int"
 
 
 def run_correlation_job(company: DataFrame, market: DataFrame, out_dir: str, freq="B", strategy=Fill.LINEAR,
@@ -159,11 +168,8 @@ def run_correlation_job(company: DataFrame, market: DataFrame, out_dir: str, fre
     shared_dir(spark)
     result = result.checkpoint(eager=True)
     export_csv(result, csv_dir, [BUCKET_COL, "companyid", "date"], cols)
-    schema = "companyid bigint, date date, " + ", ".join(f"{v} float" for v in value_cols)
-    back = spark.read.schema(schema).option("header", True).csv(csv_dir)
-    return JobOutput(store_dir, csv_dir, n_buckets, back, reused)
+    return JobOutput(store_dir, csv_dir, n_buckets, read_result_csv(spark, csv_dir, value_cols), reused)
 
 
 def read_result_csv(spark: SparkSession, csv_dir: str, value_cols: Sequence[str] = ("returns",)) -> DataFrame:
-    schema = "companyid bigint, date date, " + ", ".join(f"{v} float" for v in value_cols)
-    return spark.read.schema(schema).option("header", True).csv(csv_dir)
+    return spark.read.schema(result_schema(value_cols)).option("header", True).csv(csv_dir)

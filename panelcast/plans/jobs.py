@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from panelcast.functions.frequency import frequency
-from panelcast.operators.buckets import bucket_count_value
+from panelcast.operators.buckets import bucket_of
 from panelcast.operators.resample import Fill
 from panelcast.plans.correlation_job import TWO_YEARS, build_store, correlations, run_correlation_job, store_settings
 from panelcast.session import run_dir, shared_dir
 from panelcast.sources import calendars
-from panelcast.sources.store import (begin_refresh, fingerprint, holds, overwrite_buckets, read_company, read_manifest, read_store,
-                                     write_manifest)
+from panelcast.sources.store import (BUCKET_COL, begin_refresh, fingerprint, holds, keeps_source, overwrite_buckets, read_company,
+                                     read_manifest, read_source, read_store, write_manifest, write_source)
 from panelcast.sources.tables import (MEASURES, check_unique_dates, load_company_measures, load_company_returns,
                                       load_holidays, load_late_returns, load_market_returns)
 from panelcast.operators.resample import resample
@@ -147,43 +147,39 @@ def resume_correlation_from_store(spark: SparkSession, tables_dir: str, out_dir:
     return run_correlation_job(company, market, out_dir, reuse_store=True, store_dir=store_dir).result
 
 
-def refresh_store_buckets(spark: SparkSession, company: DataFrame, late: DataFrame, store_dir: str) -> list[int]:
-    """Rebuild only the store buckets whose companies appear in ``late``; return them.
+def refresh_store_buckets(spark: SparkSession, late: DataFrame, store_dir: str, batch: int) -> None:
+    """Add ``late`` rows to a store that keeps its source rows, and rebuild the buckets that they fall in.
 
     The bucket count is kept from the store's manifest. Each changed bucket is
-    refilled from every row of both inputs whose company falls in it, so late
-    rows add to same-day values and may extend spans. Unchanged buckets keep
-    their files. The changed-bucket list is one small distinct aggregate. While
-    buckets change, and after a refresh that broke off, the store isn't complete.
+    refilled from all its source rows, the late ones included, so these add to
+    same-day values and may extend spans. Other buckets are neither read nor
+    written. While buckets change, and after a refresh that broke off, the store isn't
+    complete. Such a refresh can be repeated under the same ``batch`` number, which
+    each new set of late rows needs one of its own (0 is the first extract).
     """
     manifest = read_manifest(spark, store_dir)
-    if manifest is None:
-        raise FileNotFoundError(f"no complete store at {store_dir}")
+    if manifest is None or not keeps_source(spark, store_dir):
+        raise FileNotFoundError(f"no complete store with its source rows at {store_dir}")
+    if late.isEmpty():
+        return
     n = int(manifest["buckets"])
-    b = F.pmod(F.col("companyid"), F.lit(n)).cast("int")
-    changed = sorted(r[0] for r in late.select(b.alias("b")).distinct().collect())
-    if not changed:
-        return []
-    every = company.unionByName(late)
-    rows = every.where(b.isin(changed))
-    dense = resample(rows, "B", Fill.LINEAR).select("companyid", "date", F.col("returns").cast("float"))
     begin_refresh(spark, store_dir)
-    overwrite_buckets(dense, store_dir, n)
-    write_manifest(spark, store_dir, n, fingerprint(every), manifest["settings"])
-    return changed
+    write_source(late, store_dir, n, batch)
+    rows = read_source(spark, store_dir, late.select(bucket_of("companyid", n).alias(BUCKET_COL)), n)
+    overwrite_buckets(resample(rows, "B", Fill.LINEAR).select("companyid", "date", F.col("returns").cast("float")), store_dir, n)
+    added = fingerprint(late)
+    source = int(manifest["source_rows"]) + added[0], str(int(manifest["source_checksum"]) + int(added[1]))
+    write_manifest(spark, store_dir, n, source, manifest["settings"])
 
 
 def refresh_changed_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the store from the main extract, then merge the late rows into the changed buckets only."""
-    company = load_company_returns(spark, tables_dir)
-    late = load_late_returns(spark, tables_dir)
     store_dir = f"{run_dir(spark, 'refresh_changed_buckets')}/store/company_data"
-    build_store(company, store_dir)
-    refresh_store_buckets(spark, company, late, store_dir)
+    build_store(load_company_returns(spark, tables_dir), store_dir, keep_source=True)
+    refresh_store_buckets(spark, load_late_returns(spark, tables_dir), store_dir, 1)
     return read_store(spark, store_dir)
 
 
-
 # ---- reference SQL (DuckDB) --------------------------------------------------
 # Independent statements of the jobs' results over the input tables registered
 # as views under their own names: values narrowed to float on entry, filled in
@@ -199,29 +195,29 @@ def _dense_float_sql(fill: str, table: str = "company_returns", value: str = "re
     return f"SELECT companyid, date, returns::FLOAT::DOUBLE AS returns FROM ({dense})"
 
 
-def _job_sql(fill: str, table: str = "company_returns") -> str:
+def job_sql(fill: str, table: str = "company_returns") -> str:
     corr = _rolling_sql(_dense_float_sql(fill, table), TWO_YEARS, True, _FLOAT_MARKET)
     return f"SELECT companyid, date, returns::FLOAT AS returns FROM ({corr})"
 
 
-MARKET_CORRELATION_JOB_SQL = _job_sql("linear")
-ZERO_FILL_CORRELATION_SQL = _job_sql("zero")
-NA_FILL_CORRELATION_SQL = _job_sql("na")
-MARKET_CORRELATION_WITH_LATE_ROWS_SQL = _job_sql("linear", _PANEL_UNION_LATE)
+MARKET_CORRELATION_JOB_SQL = job_sql("linear")
+ZERO_FILL_CORRELATION_SQL = job_sql("zero")
+NA_FILL_CORRELATION_SQL = job_sql("na")
+MARKET_CORRELATION_WITH_LATE_ROWS_SQL = job_sql("linear", _PANEL_UNION_LATE)
 RESUME_CORRELATION_FROM_STORE_SQL = MARKET_CORRELATION_JOB_SQL
 LATEST_MARKET_CORRELATION_SQL = f"""
 SELECT companyid, max(date) AS date, arg_max(returns, date) AS returns FROM ({MARKET_CORRELATION_JOB_SQL})
 GROUP BY companyid
 """
 
-_N_BUCKETS = "(SELECT greatest(1, count(DISTINCT companyid) // 16) FROM company_returns)"
+N_BUCKETS_SQL = "(SELECT greatest(1, count(DISTINCT companyid) // 16) FROM company_returns)"
 STORE_COMPANY_PANEL_SQL = f"""
-SELECT companyid, date, returns::FLOAT AS returns, (((companyid % {_N_BUCKETS}) + {_N_BUCKETS}) % {_N_BUCKETS})::INT AS partition
+SELECT companyid, date, returns::FLOAT AS returns, (((companyid % {N_BUCKETS_SQL}) + {N_BUCKETS_SQL}) % {N_BUCKETS_SQL})::INT AS partition
 FROM ({_dense_float_sql("linear")})
 """
 COMPANY_LOOKUP_SQL = f"SELECT * FROM ({STORE_COMPANY_PANEL_SQL}) WHERE companyid = {LOOKUP_COMPANY}"
 REFRESH_CHANGED_BUCKETS_SQL = f"""
-SELECT companyid, date, returns::FLOAT AS returns, (((companyid % {_N_BUCKETS}) + {_N_BUCKETS}) % {_N_BUCKETS})::INT AS partition
+SELECT companyid, date, returns::FLOAT AS returns, (((companyid % {N_BUCKETS_SQL}) + {N_BUCKETS_SQL}) % {N_BUCKETS_SQL})::INT AS partition
 FROM ({_dense_float_sql("linear", _PANEL_UNION_LATE)})
 """
 

@@ -9,6 +9,9 @@ Writes are rebalanced on the bucket column, so adaptive execution splits a
 bucket holding a hot company over several tasks and merges small ones, and
 rows are sorted by company and time inside each file, so a lookup of one
 company reads one bucket directory and can skip row groups by statistics.
+
+A store that is to be refreshed also keeps the rows it was made from, in a ``_source``
+folder laid out by bucket and batch. A refresh then reads those of the changed buckets.
 """
 
 from __future__ import annotations
@@ -17,17 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from panelcast.operators.align import join_small
 from panelcast.operators.buckets import bucket_of
 
 MANIFEST = "_manifest"
+SOURCE = "_source"
+BATCH_COL = "batch"
 BUCKET_COL = "partition"
 MANIFEST_SCHEMA = "buckets int, source_rows long, source_checksum string, settings string, complete boolean"
 
 
 def fingerprint(df: DataFrame, cols: list[str] | None = None) -> tuple[int, str]:
-    """Order-independent row count and checksum of a DataFrame's rows."""
-    cols = cols or df.columns
-    h = F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")
+    """Order-independent row count and checksum of a DataFrame's rows; those of two sets of rows add up to that of their union."""
+    kinds = dict(df.dtypes)
+    h = F.xxhash64(*[F.col(c).cast("double") if kinds[c] == "float" else F.col(c) for c in cols or df.columns]).cast("decimal(38,0)")
     row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("s")).first()
     return int(row["n"]), str(row["s"] if row["s"] is not None else 0)
 
@@ -90,6 +96,29 @@ def overwrite_buckets(panel: DataFrame, store_dir: str, n_buckets: int, key: str
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(store_dir))
 
 
+def write_source(rows: DataFrame, store_dir: str, n_buckets: int, batch: int = 0, key: str = "companyid") -> None:
+    """Keep source rows beside the store. A batch that is written again replaces its rows in the buckets it falls in."""
+    (rows.select(key, "date", F.col("returns").cast("double")).withColumn(BUCKET_COL, bucket_of(key, n_buckets)).withColumn(BATCH_COL, F.lit(int(batch))).hint("rebalance", BUCKET_COL)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL, BATCH_COL).parquet(f"{store_dir}/{SOURCE}"))
+
+
+def keeps_source(spark: SparkSession, store_dir: str) -> bool:
+    """Whether the rows that the store was made from are kept beside it."""
+    try:
+        spark.read.parquet(f"{store_dir}/{SOURCE}")
+        return True
+    except AnalysisException:
+        return False
+
+
+def read_source(spark: SparkSession, store_dir: str, buckets: DataFrame, n_buckets: int) -> DataFrame:
+    """The kept source rows of ``buckets (partition)``; folders of other buckets aren't read."""
+    rows = spark.read.schema(f"companyid bigint, date date, returns double, {BUCKET_COL} int, {BATCH_COL} int").parquet(f"{store_dir}/{SOURCE}")
+    # Spark prunes folders at run time only by a side that a filter narrows, hence the bound.
+    chosen = buckets.where(F.col(BUCKET_COL) < n_buckets).distinct()
+    return join_small(rows, chosen, [BUCKET_COL], "left_semi", n_buckets).drop(BUCKET_COL, BATCH_COL)
+
+
 def read_store(spark: SparkSession, store_dir: str, schema: str = "companyid bigint, date date, returns float, partition int") -> DataFrame:
     """Scan the whole store; filters on ``partition`` prune bucket directories."""
     return spark.read.schema(schema).parquet(store_dir)

@@ -1,14 +1,16 @@
 """Whole-job shape on generated inputs, empty buckets, and independence from input order and partitioning."""
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators.buckets import bucket_of
 from panelcast.operators.resample import Fill, resample
 from panelcast.plans.correlation_job import TWO_YEARS, build_store, correlations, run_correlation_job
 from panelcast.plans.jobs import refresh_store_buckets, store_company_panel, stored_panel
 from panelcast.sources import synthetic
 from panelcast.sources.calendars import OpenDayCalendar
-from panelcast.sources.store import begin_refresh
+from panelcast.sources.store import begin_refresh, read_source, read_store
 from panelcast.sources.tables import load_company_returns
 
 
@@ -79,8 +81,9 @@ def test_a_store_is_not_reused_for_another_strategy_or_after_a_refresh(spark, tm
     assert run(panel) and not run(panel, strategy=Fill.ZERO)
     assert not run(panel) and run(panel)
 
+    build_store(panel, store, keep_source=True)
     late = panel.limit(5).withColumn("returns", F.lit(0.5).cast("float")).checkpoint()
-    refresh_store_buckets(spark, panel, late, store)
+    refresh_store_buckets(spark, late, store, 1)
     assert run(panel.unionByName(late)) and not run(panel)
     begin_refresh(spark, store)
     assert not run(panel)
@@ -99,3 +102,25 @@ def test_open_days_cover_any_dates(spark):
     found = resample(panel, OpenDayCalendar.covering(panel, holidays), Fill.ZERO).orderBy("companyid", "date").collect()
     assert [(r.companyid, str(r.date), r.returns) for r in found] == [
         (1, "1949-12-28", 1.0), (1, "1950-01-03", 3.0), (2, "2100-12-31", 1.0), (2, "2101-01-04", 2.0)]
+
+
+def test_a_refresh_reads_and_writes_only_changed_buckets(spark, tmp_out):
+    panel, _ = _inputs(spark, 40, 30)
+    store, late = f"{tmp_out}/store", panel.where("companyid = 3").limit(4).checkpoint()
+    with pytest.raises(FileNotFoundError):
+        refresh_store_buckets(spark, late, store, 1)
+    n = build_store(panel, store, n_buckets=10, keep_source=True)
+    before = {r.f for r in read_store(spark, store).select("_metadata.file_path").distinct().toDF("f").collect()}
+
+    changed = late.select(bucket_of("companyid", n).alias("partition"))
+    source = read_source(spark, store, changed, n)
+    assert {r.companyid % n for r in source.select("companyid").distinct().collect()} == {3}
+    assert "dynamicpruning" in source._jdf.queryExecution().executedPlan().toString()
+
+    for _ in range(2):  # a repeated refresh replaces what it brought before
+        refresh_store_buckets(spark, late, store, 1)
+        after = read_store(spark, store)
+        files = after.select("partition", "_metadata.file_path").distinct().toDF("p", "f").collect()
+        assert {r.p for r in files if r.f not in before} == {3} and before - {r.f for r in files}
+        expected = resample(panel.unionByName(late), "B", Fill.LINEAR).select("companyid", "date", F.col("returns").cast("float"))
+        assert after.drop("partition").exceptAll(expected).isEmpty() and expected.exceptAll(after.drop("partition")).isEmpty()
