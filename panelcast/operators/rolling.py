@@ -55,14 +55,16 @@ def _part_moments(x_cols: Sequence[str], y_col: str, frame) -> Column:
 
 def _trailing_moments(df: DataFrame, keys: Sequence[str], ordinal_col: str, x_cols: Sequence[str], y_col: str,
                       window: int, chunk_rows: int | None) -> tuple[DataFrame, list[tuple[Column, ...]]]:
-    """``df`` with helper columns, and per ``x`` the expressions ``(covariance, x variance, y variance)``.
+    """``df`` with helper columns, and per ``x`` the columns ``(covariance, x variance, y variance)``.
 
     All three are sums of squares over the trailing ``window`` rows: null unless
-    every pair is complete, and exactly zero for a side that is constant.
+    every pair is complete, and exactly zero for a side that is constant. They are
+    generated as a row of their own: what follows reads each several times, filters
+    included, and Spark would otherwise write out their terms at every place.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    w = int(window)
+    w, given = int(window), df.columns
     chunk = max(int(chunk_rows or default_chunk(df.sparkSession, w)), w)
     o = F.col(ordinal_col)
 
@@ -94,12 +96,12 @@ def _trailing_moments(df: DataFrame, keys: Sequence[str], ordinal_col: str, x_co
         varies = parts_vary | (F.col(f"__tail.first_{number}") != F.col(col).cast("double"))
         return F.when(varies, joined(spread, mean, mean)).otherwise(F.lit(0.0))
 
-    moments = []
+    out, moments = [varying(0, y_col, "vy", "my").alias("__vy")], []
     for i, x in enumerate(x_cols):
         complete = head[f"n{i}"] + F.when(n_tail > 0, tail[f"n{i}"]).otherwise(0) == w
-        found = (joined(f"c{i}", f"mx{i}", "my"), varying(i + 1, x, f"vx{i}", f"mx{i}"), varying(0, y_col, "vy", "my"))
-        moments.append(tuple(F.when(complete, m) for m in found))
-    return df, moments
+        out += [F.when(complete, joined(f"c{i}", f"mx{i}", "my")).alias(f"__c{i}"), F.when(complete, varying(i + 1, x, f"vx{i}", f"mx{i}")).alias(f"__vx{i}")]
+        moments.append((F.col(f"__c{i}"), F.col(f"__vx{i}"), F.when(F.col(f"__vx{i}").isNotNull(), F.col("__vy"))))
+    return df.select(*given, F.inline(F.array(F.struct(*out)))), moments
 
 
 def rolling_corr(df: DataFrame, keys: Sequence[str], ordinal_col: str, x_cols: Sequence[str], y_col: str,
