@@ -107,6 +107,9 @@ def _between_components(buckets: DataFrame, links: DataFrame, labels: DataFrame,
     differences in common. With all differences in one order, the rarest first, the
     two texts' first ones up to the rest then hold a common one, and pairs are
     looked up by these.
+
+    Documents alike to h join its component first, so only the others are looked up.
+    Of all links between two components, one is returned, between their labels.
     """
     r = (100 - percent) / (100 + percent)
     named = labels.withColumnRenamed("component", "label")
@@ -119,13 +122,16 @@ def _between_components(buckets: DataFrame, links: DataFrame, labels: DataFrame,
     mixed = (labelled.groupBy(*key).agg(F.min("label").alias("one"), F.max("label").alias("other"), F.max("hub").alias("top")).where("one <> other")
              .select(*key, F.col("top.centre.id").alias("hub"), F.col("top.label").alias("hub_label")))
     members = (labelled.drop("hub").join(mixed, key).where("hub <> id")
-               .select("hub", "id", "label", (F.col("label") != F.col("hub_label")).alias("far")).distinct())
+               .select("hub", "id", "label", "hub_label", (F.col("label") != F.col("hub_label")).alias("far")).distinct())
     one, two = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("base")), sets.select("id", "shingles")
     differing = (members.join(one, "hub").join(two, "id")
-                 .select("hub", "id", "label", "far", F.size("base").alias("hub_size"), F.size("shingles").alias("size"),
+                 .select("hub", "id", "label", "hub_label", "far", F.size("base").alias("hub_size"), F.size("shingles").alias("size"),
                          F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles")).alias("differences"))).checkpoint()
     overlap = (F.col("hub_size") + F.col("size") - F.size("differences")) / 2
-    to_hub = differing.where(F.col("far") & _alike(overlap, F.col("hub_size"), F.col("size"), percent)).select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b"))
+    near = _alike(overlap, F.col("hub_size"), F.col("size"), percent)
+    to_hub = differing.where(F.col("far") & near).select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    joined = F.when(near, F.col("hub_label")).otherwise(F.col("label"))
+    differing = differing.withColumn("label", joined).withColumn("far", F.col("label") != F.col("hub_label"))
     sizes = differing.select("hub", "id", "label", "far", "hub_size", "size", F.size("differences").alias("n_differences"))
     exploded = differing.select("hub", "id", F.explode("differences").alias("difference"))
     frequent = exploded.groupBy("hub", "difference").agg(F.count("*").alias("texts")).where("texts > 1")
@@ -148,7 +154,7 @@ def _between_components(buckets: DataFrame, links: DataFrame, labels: DataFrame,
     return (x.join(y, (F.col("x.hub") == F.col("y.hub")) & (F.col("x.difference") == F.col("y.difference")) & (F.col("x.label") != F.col("y.label"))
                    & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
                    & (apart * (100 + percent) <= both * (100 - percent)))
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).unionByName(to_hub).distinct())
+            .select(F.least("x.label", "y.label").alias("a"), F.greatest("x.label", "y.label").alias("b")).unionByName(to_hub).distinct())
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
