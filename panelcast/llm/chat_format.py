@@ -1,8 +1,8 @@
 """Chat turns as marked training text that parses back to the same turns.
 
-Each turn is rendered as written, parsed and compared with its source. Where the
-parser would recover something else, because the text holds a control string,
-the text is escaped and compared again. Rendered turns end themselves, so a
+Each turn is rendered, parsed and compared with its source. Control strings inside a
+text conflict with the markup, also where this parser would read past them: any other
+reader would take them for turns. They are escaped, and the turn is compared again. Rendered turns end themselves, so a
 conversation's text is its turns in order and parses turn by turn.
 
     user        [INST] text [/INST]
@@ -58,11 +58,11 @@ def _recovers(rendered: str, role: str, text: str) -> bool:
 
 
 def render(role: str, text: str) -> str:
-    """One turn as text, escaped only if it wouldn't parse back otherwise."""
+    """One turn as text that parses back to it, with no control string inside but escaped ones."""
     start = {"user": "[INST]", _ASSISTANT: "<s>"}.get(role, f"[TURN {quote(role, safe='')}]")
     close = _CLOSE.get(start, _CLOSE["["])
     rendered = f"{start} {text}{close}"
-    if not _recovers(rendered, role, text):
+    if _ESCAPE.search(text) or not _recovers(rendered, role, text):
         rendered = f"{start} {_ESCAPE.sub(r'\1\\', text)}{close}"
         if not _recovers(rendered, role, text):
             raise NotRecoverable(f"a turn of {len(text)} characters doesn't parse back")

@@ -6,125 +6,121 @@ for the escape to the next shorter context; below the empty context all 256 byte
 are equally likely. The language that encodes the text in the fewest bits wins.
 
 Statistics are frozen after fitting, so a byte's cost depends on the few bytes
-before it only. The trees of all languages compile into one table of costs by
-context and byte, and scoring a text is two look-ups per byte.
+before it only, and equal runs of bytes are looked up once. A tree holds what its
+language has shown and nothing else, so its size follows the bounded sample
+and not the number of languages or scripts.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.llm import text_arrays
 
 ORDER = 3
+RUN_BYTES = 1 << 18  # text looked up at once
 SAMPLE_DOCUMENTS = 2_000  # expected number of labelled documents per language that the trees are fitted on
-MAX_CONTEXTS = 12_000  # contexts of full length kept, the most frequent first; the others are scored by their last bytes
 UNKNOWN = "und"
 FOREIGN = 3  # a text that takes so many times the usual code length of its language is in another one
 SPARE = 150  # nats that any text may take besides, so that one number or address doesn't decide about a short text
 
 
-def _symbols(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> Iterator[np.ndarray]:
-    """Codes of the byte at each position and of the ones before it, 0 before a text's start."""
-    now = codes[data]
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    yield now
+def _packed(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte together with the ``ORDER`` bytes before it, which are 0 before a text's start."""
+    packed = data.astype(np.uint32)
     for back in range(1, ORDER + 1):
-        before = np.zeros_like(now)
-        before[back:] = now[:-back]
-        before[place < back] = 0
-        yield before
+        packed[back:] |= data[:-back].astype(np.uint32) << np.uint32(8 * back)
+    for place in range(ORDER):
+        at = offsets[:-1] + place
+        packed[at[at < offsets[1:]]] &= np.uint32((1 << 8 * (place + 1)) - 1)
+    return packed
+
+
+def _suffixes(grams: np.ndarray, order: int) -> np.ndarray:
+    """The last byte of each gram and the ``order`` bytes before it."""
+    return grams & np.uint32((1 << 8 * (order + 1)) - 1)
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts per language of each byte with the ``ORDER`` bytes before it, packed into one number."""
-    codes = np.arange(1, 257, dtype=np.int64)
+    """Counts per language of each byte with the ``ORDER`` bytes before it."""
     for batch in batches:
-        for row, data, offsets in text_arrays.runs(batch.column(1)):
-            langs = np.repeat(np.array(batch.column(0).to_pylist()[row : row + len(offsets) - 1], object), np.diff(offsets))
-            packed = sum(s << (9 * i) for i, s in enumerate(_symbols(data, offsets, codes)))
+        for row, data, offsets in text_arrays.runs(batch.column(1), RUN_BYTES):
+            langs = np.array(batch.column(0)[row : row + len(offsets) - 1].to_pylist(), object)
+            packed, lengths = _packed(data, offsets), np.diff(offsets)
             for lang in set(langs):
-                grams, counts = np.unique(packed[langs == lang], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams)), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
+                grams, counts = np.unique(packed[np.repeat(langs == lang, lengths)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int64)), pa.array(counts)], ["lang", "gram", "n"])
+
+
+def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of ``keys`` and whether they are there."""
+    at = np.searchsorted(sorted_keys, keys).clip(max=len(sorted_keys) - 1)
+    return at, sorted_keys[at] == keys
+
+
+class ContextTree:
+    """What one language has shown after each context: the cost in nats of every seen byte, and of an escape."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        self.seen, self.costs, self.contexts, self.escapes = [], [], [], []
+        unseen = np.full(len(grams), 1 / 256)
+        for order in range(ORDER + 1):
+            keys, place = np.unique(_suffixes(grams, order), return_inverse=True)
+            contexts, parent = np.unique(keys >> np.uint32(8), return_inverse=True)
+            n = np.bincount(place, counts)
+            sums, kinds = np.bincount(parent, n), np.bincount(parent)
+            self.seen.append(keys)
+            self.costs.append(np.log((sums + kinds)[parent] / n))
+            self.contexts.append(contexts)
+            self.escapes.append(np.log((sums + kinds) / kinds))
+            # The same chances for each learned byte, had it not been counted itself.
+            others, rest, distinct = n[place] - 1, sums[parent][place] - 1, kinds[parent][place]
+            distinct = distinct - (others == 0)
+            chance = np.where(others > 0, others, distinct * unseen) / np.maximum(rest + distinct, 1)
+            unseen = np.where(rest > 0, chance, unseen)
+        self.usual = -np.average(np.log(unseen), weights=counts)  # nats per byte
+
+    def nats(self, grams: np.ndarray) -> np.ndarray:
+        """Cost of the last byte of each gram: from the longest context that has shown it, and one escape per longer one."""
+        found, left = np.zeros(len(grams)), np.arange(len(grams))
+        for order in range(ORDER, -1, -1):
+            keys = _suffixes(grams[left], order)
+            at, there = _find(self.seen[order], keys)
+            found[left[there]] += self.costs[order][at[there]]
+            left = left[~there]
+            at, there = _find(self.contexts[order], keys[~there] >> np.uint32(8))
+            found[left[there]] += self.escapes[order][at[there]]
+        found[left] += np.log(256)
+        return found
 
 
 @dataclass
 class ContextTrees:
-    """Compiled trees: for each language, ``costs[contexts[bytes before], byte]`` in nats."""
+    """One tree per language."""
 
     languages: list[str]
-    codes: np.ndarray
-    contexts: np.ndarray
-    costs: np.ndarray
-    usual: np.ndarray  # nats per byte of the learned texts under their own language, each byte coded without its own count
+    trees: list[ContextTree]
 
     def lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Code length of each text of a run under each language."""
-        size = self.costs.shape[2]
-        now, *before = _symbols(data, offsets, self.codes)
-        at = self.contexts[sum(s * size**i for i, s in enumerate(before))].astype(np.int64) * size + now
-        out = np.zeros((len(offsets) - 1, len(self.languages)))
-        filled = offsets[:-1] < offsets[1:]
-        if filled.any():
-            for i in range(len(self.languages)):
-                out[filled, i] = np.add.reduceat(self.costs[i].ravel()[at], offsets[:-1][filled], dtype=np.float64)
+        """Code length of each text of a run under each language, in nats. A long text is looked up piece by piece."""
+        packed, out = _packed(data, offsets), np.zeros((len(offsets) - 1, len(self.trees)))
+        for start in range(0, len(data), RUN_BYTES):
+            end = min(start + RUN_BYTES, len(data))
+            texts = np.flatnonzero((offsets[:-1] < end) & (offsets[1:] > start) & (offsets[:-1] < offsets[1:]))
+            grams, place = np.unique(packed[start:end], return_inverse=True)
+            for i, tree in enumerate(self.trees):
+                out[texts, i] += np.add.reduceat(tree.nats(grams)[place], np.maximum(offsets[texts] - start, 0))
         return out
 
 
-def _compile(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> ContextTrees:
-    """Turn gram counts per language into the table of costs."""
-    languages = sorted(counts)
-    seen = np.unique(np.concatenate([g & 511 for g, _ in counts.values()]))
-    codes = np.full(256, len(seen) + 1, np.int64)  # bytes never seen share one code
-    codes[seen - 1] = np.arange(1, len(seen) + 1)
-    size = len(seen) + 2
-    recode = np.concatenate([[0], codes])
-    grams, totals = {}, defaultdict(int)
-    for lang, (packed, n) in counts.items():
-        symbols = [recode[(packed >> (9 * i)) & 511] for i in range(ORDER + 1)]
-        grams[lang] = symbols[0], sum(s * size**i for i, s in enumerate(symbols[1:])), n
-        found, place = np.unique(grams[lang][1], return_inverse=True)
-        for context, total in zip(found.tolist(), np.bincount(place, n).tolist()):
-            totals[context] += total
-    kept = np.array(sorted(sorted(totals, key=lambda c: (-totals[c], c))[:MAX_CONTEXTS]), np.int64)
-    # Rows of the table: the empty context, then each shorter length in full, then the kept contexts of full length.
-    firsts = np.cumsum([0] + [size**i for i in range(ORDER)])
-    contexts = firsts[ORDER - 1] + np.arange(size**ORDER) % size ** (ORDER - 1)
-    contexts[kept] = firsts[ORDER] + np.arange(len(kept))
-    costs = np.empty((len(languages), firsts[ORDER] + len(kept), size), np.float32)
-    usual = np.empty(len(languages))
-    for i, lang in enumerate(languages):
-        now, context, n = grams[lang]
-        shorter, unseen = np.full((1, size), 1 / 256), np.full(len(n), 1 / 256)
-        for length in range(ORDER + 1):
-            if length < ORDER:
-                rows, parents = context % size**length, np.arange(size**length) % max(1, size ** (length - 1))
-                inside = slice(None)
-            else:
-                rows, parents = np.searchsorted(kept, context).clip(max=len(kept) - 1), kept % size ** (ORDER - 1)
-                inside = kept[rows] == context
-            table = np.bincount((rows * size + now)[inside], n[inside], len(parents) * size).reshape(-1, size)
-            sums, distinct = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
-            below = shorter[parents]
-            chances = np.where(table > 0, table, distinct * below) / np.maximum(sums + distinct, 1)
-            shorter = np.where(sums > 0, chances, below)
-            row, byte = rows[inside], now[inside]
-            others, rest = table[row, byte] - 1, sums[row, 0] - 1
-            kinds = distinct[row, 0] - (others == 0)
-            left = np.where(others > 0, others, kinds * unseen[inside]) / np.maximum(rest + kinds, 1)
-            unseen[inside] = np.where(rest > 0, left, unseen[inside])
-            costs[i, firsts[length] : firsts[length] + len(parents)] = -np.log(shorter)
-        usual[i] = -np.average(np.log(unseen), weights=n)
-    return ContextTrees(languages, codes, contexts.astype(np.int32), costs, usual)
-
-
 def fit(labelled: DataFrame) -> ContextTrees | None:
     """Fit context trees on rows ``(doc_id, text, lang)``; None if no row has both a text and a language.
 
@@ -140,25 +136,29 @@ def fit(labelled: DataFrame) -> ContextTrees | None:
     rows = (sample.select("lang", F.col("text").cast("string")).mapInArrow(_grams, "lang string, gram long, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
             .groupBy("lang").agg(F.collect_list(F.struct("gram", "n")).alias("grams")).select("lang", "grams.gram", "grams.n").toArrow())
-    counts = {lang: (np.array(g, np.int64), np.array(n, np.int64)) for lang, g, n in zip(*(rows[c].to_pylist() for c in ("lang", "gram", "n")))}
-    return _compile(counts) if counts else None
+    counts = {lang: (np.array(g, np.uint32), np.array(n, np.int64)) for lang, g, n in zip(*(rows[c].to_pylist() for c in ("lang", "gram", "n")))}
+    return ContextTrees(sorted(counts), [ContextTree(*counts[lang]) for lang in sorted(counts)]) if counts else None
 
 
-def _predict(batches: Iterator[pa.RecordBatch], trees: ContextTrees) -> Iterator[pa.RecordBatch]:
+def _predict(batches: Iterator[pa.RecordBatch], trees: ContextTrees, kept: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    usual = np.array([t.usual for t in trees.trees])
     for batch in batches:
-        for row, data, offsets in text_arrays.runs(batch.column(1)):
-            lengths = trees.lengths(data, offsets)
+        texts = batch.column("text").cast(pa.large_string())
+        letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+        for row, data, offsets in text_arrays.runs(texts, RUN_BYTES):
+            n = len(offsets) - 1
+            lengths, known = trees.lengths(data, offsets), letters[row : row + n]
             best = lengths.argmin(1)
             scores = 1 / np.exp(lengths.min(1, keepdims=True) - lengths).sum(1)
-            known = np.diff(offsets) > 0
-            learned = known & (lengths.min(1) <= FOREIGN * trees.usual[best] * np.diff(offsets) + SPARE)
+            learned = known & (lengths.min(1) <= FOREIGN * usual[best] * np.diff(offsets) + SPARE)
             langs = [trees.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
-            yield pa.RecordBatch.from_arrays([batch.column(0)[row : row + len(langs)], pa.array(langs), pa.array(scores * known), pa.array(learned)],
-                                             ["key", "lang_pred", "score", "learned"])
+            document = pa.StructArray.from_arrays([batch.column(c)[row : row + n] for c in kept], list(kept))
+            yield pa.RecordBatch.from_arrays([document, pa.array(langs), pa.array(scores * known), pa.array(learned)],
+                                             ["document", "lang_pred", "score", "learned"])
 
 
-def identify(documents: DataFrame, trees: ContextTrees | None, key: str = "doc_id") -> DataFrame:
-    """Predict the language of every whole ``text``: columns ``key``, ``lang_pred``, ``score`` and ``learned``.
+def identify(documents: DataFrame, trees: ContextTrees | None, kept: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Predict the language of every whole ``text``: columns ``document`` (the ``kept`` ones), ``lang_pred``, ``score`` and ``learned``.
 
     ``score`` is the probability of the language given the text, all languages
     being equally likely beforehand. It compares the learned languages only;
@@ -166,12 +166,12 @@ def identify(documents: DataFrame, trees: ContextTrees | None, key: str = "doc_i
     beside that of learned texts. Texts that are null or have no letter, and
     all texts without fitted trees, get ``und``, 0 and false.
     """
-    kind = documents.schema[key].dataType.simpleString()
     if trees is None:
-        return documents.select(F.col(key).alias("key"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("learned"))
+        return documents.select(F.struct(*kept).alias("document"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("learned"))
     shared = documents.sparkSession.sparkContext.broadcast(trees)
-    texts = documents.select(F.col(key).alias("key"), F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("string")).alias("text"))
-    return texts.mapInArrow(lambda b: _predict(b, shared.value), f"key {kind}, lang_pred string, score double, learned boolean")
+    sent = documents.select(*dict.fromkeys([*kept, "text"]))
+    schema = (T.StructType().add("document", sent.select(*kept).schema).add("lang_pred", "string").add("score", "double").add("learned", "boolean"))
+    return sent.mapInArrow(lambda b: _predict(b, shared.value, kept), schema)
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -183,4 +183,4 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Languages of all ``documents``, learned from those that aren't held out."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     found = identify(documents, fit(documents.where(~held_out())))
-    return found.select(F.col("key").alias("doc_id"), held_out("key").alias("held_out"), "lang_pred", "score")
+    return found.select("document.doc_id", held_out("document.doc_id").alias("held_out"), "lang_pred", "score")

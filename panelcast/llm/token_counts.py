@@ -31,6 +31,8 @@ PIECE = regex.compile(rf"'(?:{_ENDINGS})| ?\p{{L}}+| ?\p{{N}}+| ?[^\s\p{{L}}\p{{
 # As PIECE, but white space of two or more characters comes with the run after it, which decides how it is cut.
 _UNIT = regex.compile(rf"'(?:{_ENDINGS})| ?\p{{L}}+| ?\p{{N}}+| ?[^\s\p{{L}}\p{{N}}]+|\s+(?:(?<=\s[^\S ])'(?:{_ENDINGS})|(?<=\s\s)(?:{_RUN}))?")
 
+_BLANK = regex.compile(r"\s*")
+
 
 def _byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies."""
@@ -49,7 +51,7 @@ class PrefixCounter(dict):
         to_bytes = lambda token: bytes(read[c] for c in token)
         special = {t["content"] for t in stored["added_tokens"]}
         self.tokens = {to_bytes(t) for t in stored["model"]["vocab"] if t not in special}
-        self.longest = max(map(len, self.tokens))
+        self.endings = {t[i:] for t in self.tokens for i in range(len(t))}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in stored["model"]["merges"])
         self.ranks = {(to_bytes(a), to_bytes(b)): rank for rank, (a, b) in enumerate(pairs)}
         self.merged = {a + b: (rank, a, b) for (a, b), rank in reversed(self.ranks.items())}
@@ -78,17 +80,19 @@ class PrefixCounter(dict):
         data = piece.encode()
         last, counts = [b""], [0]
         for end in range(1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
+            start, token = end - 1, data[end - 1 : end]
+            while not (token in self.tokens and (not start or self.adjacent(last[start], token))):
+                start -= 1
                 token = data[start:end]
-                if token in self.tokens and (not start or self.adjacent(last[start], token)):
-                    last.append(token)
-                    counts.append(counts[start] + 1)
-                    break
+                if start < 0 or token not in self.endings:
+                    raise ValueError(f"no token of the vocabulary ends at byte {end} of {piece[:50]!r}")
+            last.append(token)
+            counts.append(counts[start] + 1)
         return [counts[i] for i in range(1, len(data) + 1) if i == len(data) or data[i] & 0xC0 != 0x80]
 
     def _text_totals(self, unit: str) -> list[int]:
         """Token counts of the prefixes of a unit, each cut as a text that ends there."""
-        blank = len(unit) - len(unit.lstrip())
+        blank = _BLANK.match(unit).end()
         if blank > 1 and blank < len(unit):
             totals = []
             for piece in PIECE.findall(unit):

@@ -1,6 +1,7 @@
 """Formatted conversations parse back to their turns. All turns are made up for the tests."""
 
 import hashlib
+import re
 
 import pytest
 from hypothesis import given
@@ -17,6 +18,13 @@ def test_any_turns_parse_back(turns):
     assert [t[:2] for t in parse("".join(render(r, t) for r, t in turns))] == turns
 
 
+@given(st.sampled_from(["user", "assistant", "system"]), TEXTS)
+def test_no_control_string_stands_inside_a_text(role, text):
+    rendered = render(role, text)
+    _, _, start, end = parse(rendered)[0]
+    assert not re.search(r"</?s>|\[/?INST\]|\[/?TURN[ \]]", rendered[start:end])
+
+
 def test_plain_text_is_not_escaped():
     assert render("user", "a < b [1]") == "[INST] a < b [1] [/INST]"
 

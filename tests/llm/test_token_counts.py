@@ -23,7 +23,7 @@ def counter():
     return PrefixCounter(PATH)
 
 
-PIECES = st.sampled_from(["the", " house", "  ", "\n", "'s", "'ll", "<|endoftext|>", "é", "日本", "🙂", "123", "!?", "\t x", "zqxj"])
+PIECES = st.sampled_from(["the", " house", "  ", "\n", "'s", "'ll", "<|endoftext|>", "é", "日本", "🙂", "123", "!?", "\t x", "zqxj", "\x1c", "\x1f", "\x85", "\u2028", "日本語の文章"])
 
 
 @settings(max_examples=150, deadline=None)
