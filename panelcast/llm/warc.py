@@ -196,4 +196,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = read_archives(spark, path).select(page(F.col("record_id")).alias("page_id"), F.length("payload").cast("long").alias("own_bytes"), "payload_digest",
                                                "record_type", F.when(F.col("refers_to").isNotNull(), page(F.col("refers_to"))).alias("refers_to")).checkpoint()
     stored = found.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("stored_bytes"))
-    return found.join(stored, "refers_to", "left").select("page_id", F.coalesce("own_bytes", "stored_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+    # Responses refer to nothing; only revisits look up the size of the payload stored elsewhere.
+    revisits = found.where("record_type = 'revisit'").drop("own_bytes").join(stored, "refers_to", "left").withColumnRenamed("stored_bytes", "payload_bytes")
+    responses = found.where("record_type = 'response'").withColumnRenamed("own_bytes", "payload_bytes")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return responses.select(*columns).unionByName(revisits.select(*columns))
