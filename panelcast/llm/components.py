@@ -6,6 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` and have Spark delete shuffle files that no table needs any more.
+
+    Executors keep shuffle files until the driver's garbage collection finds them
+    unused. A driver with free memory seldom collects, so a job of many steps would
+    otherwise fill the executors' disks with the files of all its steps.
+    """
+    kept = rows.checkpoint()
+    rows.sparkSession.sparkContext._jvm.System.gc()
+    return kept
+
+
 def _to_least(links: DataFrame) -> DataFrame:
     """Join each node's links with the least id among the node and its neighbours.
 
@@ -26,7 +38,8 @@ def components(links: DataFrame) -> DataFrame:
     longest chain. Each round is checkpointed, so lost executors cost one round.
     """
     links = (links.where("a <> b")
-             .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct().checkpoint())
+             .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct())
+    links = settled(links)
     before = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
@@ -38,6 +51,6 @@ def components(links: DataFrame) -> DataFrame:
         larger = (_to_least(both).where("other > node")
                   .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct())
         smaller = _to_least(larger)
-        links = (smaller.select(F.col("other").alias("node"), F.col("least").alias("other"))
-                 .unionByName(smaller.select("node", F.col("least").alias("other")))
-                 .where("node <> other").distinct().checkpoint())
+        links = settled(smaller.select(F.col("other").alias("node"), F.col("least").alias("other"))
+                        .unionByName(smaller.select("node", F.col("least").alias("other")))
+                        .where("node <> other").distinct())

@@ -23,11 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import text_arrays
-from panelcast.llm.components import components
+from panelcast.llm.components import components, settled
 from panelcast.session import shared_dir
 
 MISS = 1e-5  # highest chance that a pair just at the threshold shares no table key
@@ -115,18 +115,17 @@ def _between_components(buckets: DataFrame, links: DataFrame, labels: DataFrame,
     named = labels.withColumnRenamed("component", "label")
     centres = (links.groupBy(F.col("a").alias("id")).agg(F.count("*").alias("links")).join(named, "id")
                .groupBy("label").agg(F.max(F.struct("links", "id")).alias("centre")))
-    key = ["key_1", "key_2"]
     single = F.struct(F.struct(F.lit(0).cast("long").alias("links"), "id").alias("centre"), F.col("id").alias("label"))
-    labelled = (buckets.select(*key, "id").join(named.join(centres, "label").select("id", F.struct("centre", "label").alias("hub")), "id", "left")
+    labelled = (buckets.select("key", "id").join(named.join(centres, "label").select("id", F.struct("centre", "label").alias("hub")), "id", "left")
                 .withColumn("hub", F.coalesce("hub", single)).withColumn("label", F.col("hub.label")))
-    mixed = (labelled.groupBy(*key).agg(F.min("label").alias("one"), F.max("label").alias("other"), F.max("hub").alias("top")).where("one <> other")
-             .select(*key, F.col("top.centre.id").alias("hub"), F.col("top.label").alias("hub_label")))
-    members = (labelled.drop("hub").join(mixed, key).where("hub <> id")
+    mixed = settled(labelled.groupBy("key").agg(F.min("label").alias("one"), F.max("label").alias("other"), F.max("hub").alias("top")).where("one <> other")
+                    .select("key", F.col("top.centre.id").alias("hub"), F.col("top.label").alias("hub_label")))
+    members = (labelled.drop("hub").join(mixed, "key").where("hub <> id")
                .select("hub", "id", "label", "hub_label", (F.col("label") != F.col("hub_label")).alias("far")).distinct())
     one, two = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("base")), sets.select("id", "shingles")
-    differing = (members.join(one, "hub").join(two, "id")
-                 .select("hub", "id", "label", "hub_label", "far", F.size("base").alias("hub_size"), F.size("shingles").alias("size"),
-                         F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles")).alias("differences"))).checkpoint()
+    differing = settled(members.join(one, "hub").join(two, "id")
+                        .select("hub", "id", "label", "hub_label", "far", F.size("base").alias("hub_size"), F.size("shingles").alias("size"),
+                                F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles")).alias("differences")))
     overlap = (F.col("hub_size") + F.col("size") - F.size("differences")) / 2
     near = _alike(overlap, F.col("hub_size"), F.col("size"), percent)
     to_hub = differing.where(F.col("far") & near).select(F.col("hub").alias("a"), F.col("id").alias("b"))
@@ -136,8 +135,8 @@ def _between_components(buckets: DataFrame, links: DataFrame, labels: DataFrame,
     exploded = differing.select("hub", "id", F.explode("differences").alias("difference"))
     frequent = exploded.groupBy("hub", "difference").agg(F.count("*").alias("texts")).where("texts > 1")
     ordered = F.array_sort(F.collect_list(F.struct("texts", "difference")))
-    rows = (exploded.join(frequent, ["hub", "difference"]).groupBy("hub", "id").agg(ordered["difference"].alias("shared"))
-            .join(sizes, ["hub", "id"]).withColumn("alone", F.col("n_differences") - F.size("shared"))).checkpoint()
+    rows = settled(exploded.join(frequent, ["hub", "difference"]).groupBy("hub", "id").agg(ordered["difference"].alias("shared"))
+                   .join(sizes, ["hub", "id"]).withColumn("alone", F.col("n_differences") - F.size("shared")))
     from_size = F.col("n_differences") - r * F.col("size") * (1 + 100 / percent)
     from_far = (F.col("n_differences") + r * (F.col("hub_size") - F.col("size"))) / 2
 
@@ -177,14 +176,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
                .groupBy("digest_1", "digest_2", "n_shingles")
                .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("first").alias("first"), F.first("second").alias("second")))
 
-    # One shuffle on the first half-key serves both windows: ids whose first half-key nobody shares go before the second expands.
-    in_first, in_key = Window.partitionBy("key_1"), Window.partitionBy("key_1", "key_2")
-    buckets = (classes.select("id", F.col("n_shingles").alias("size"), F.explode("first").alias("key_1"), "second")
-               .withColumn("members", F.count("*").over(in_first)).where("members > 1")
-               .select("id", "size", "key_1", F.explode("second").alias("key_2"))
-               .withColumn("members", F.count("*").over(in_key))
-               .withColumn("hub", F.min(F.struct("id", "size")).over(in_key)).where("members > 1")
-               .drop("members").checkpoint())
+    # Members are counted map-side, and the counts are tables of their own, so Spark can split the rows of a key that very many documents share.
+    # Documents whose first half-key nobody shares go before the second expands.
+    halves = classes.select("id", F.col("n_shingles").alias("size"), F.explode("first").alias("half"), "second")
+    shared = settled(halves.groupBy("half").agg(F.count("*").alias("members")).where("members > 1").select("half"))
+    keyed = settled(halves.join(shared, "half").select("id", "size", "half", F.explode("second").alias("other")).select("id", "size", F.xxhash64("half", "other").alias("key")))
+    hubs = settled(keyed.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("id", "size")).alias("hub")).where("members > 1").drop("members"))
+    buckets = settled(keyed.join(hubs, "key"))
     sets = _sets_of(texts, buckets.select("id").distinct(), width)
 
     close = F.least("size", "hub.size") * 100 >= F.greatest("size", "hub.size") * percent
@@ -194,11 +192,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     copied = classes.where("copies > 1").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1)))).select(*same, "id")
     equal = (signatures.where("n_shingles > 0").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).cast("int"))
              .join(copied, same, "left").select("doc_id", F.coalesce("id", "doc_id").alias("id")))
-    links = _confirmed(pairs, sets, percent).checkpoint()
-    labels = components(links).checkpoint()
-    more = _between_components(buckets, links, labels, sets, percent).checkpoint()
+    links = settled(_confirmed(pairs, sets, percent))
+    labels = settled(components(links))
+    more = settled(_between_components(buckets, links, labels, sets, percent))
     if not more.isEmpty():
-        labels = components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more)).checkpoint()
+        labels = settled(components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more)))
 
     found = (equal.join(labels, "id", "left").groupBy("doc_id")
              .agg(F.min(F.coalesce("component", "id")).alias("component_id")))
