@@ -1,44 +1,89 @@
-"""Document fingerprints: sorted hashes of all word shingles.
+"""Document fingerprints: all hashes of a text's character runs below a fixed threshold.
 
-A sketch holds the hash of every different shingle. So a passage of a few words is
-found in a long document, what two texts have in common is counted and not
-estimated, and the sketch of joined texts holds the union of theirs.
+Every run of ``RUN`` characters is hashed, and each hash in the lowest ``KEPT`` of
+the range stays. The same runs stay in every text, however long, so sketches of
+parts merge into the sketch of the whole, and a short text's share in a very long
+one can be estimated. With n hashes kept of two texts together, an estimate s has a
+standard error of ``sqrt(s * (1 - s) / n)``: about 0.1 for texts of 20 words and
+0.01 for those of 2,000. Runs of characters also serve scripts without spaces.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WORDS = 5
+RUN = 12
+KEPT = 1 / 4
+_LEAST, _RANGE = -(1 << 31), 1 << 32  # of Spark's 32-bit hash
 
 
 def with_sketch(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the sketch of column ``text`` as the sorted array ``name`` of 64-bit hashes.
+    """Add the sketch of column ``text`` as the sorted array ``name`` of 32-bit hashes.
 
-    Shingles are runs of five words as written. A text of fewer words is one
-    shingle. Only texts without words, and null, have an empty sketch.
+    A text none of whose hashes stay, as happens below about 30 characters, has one
+    hash made of the whole text. Only null and the empty text have an empty sketch.
     """
-    words = F.filter(F.split(F.translate(text, "\t\n\r", "   "), " "), lambda w: w != "")
-    hashed = rows.withColumn("_words", F.coalesce(words, F.array().cast("array<string>")))
-    hashed = hashed.withColumn("_words", F.transform("_words", lambda w: F.xxhash64(w)))
-    last = F.size("_words") - WORDS
-    shingles = F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(*(F.get("_words", i + k) for k in range(WORDS)))))
-    shingles = shingles.otherwise(F.when(F.size("_words") > 0, F.array(F.xxhash64("_words"))).otherwise(F.array().cast("array<long>")))
-    return hashed.withColumn(name, F.array_sort(F.array_distinct(shingles))).drop("_words")
+    below = int(_LEAST + KEPT * _RANGE)
+    hashes = F.transform(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{RUN}}}))"), F.lit(1)), lambda run: F.hash(run))
+    whole = (F.lit(_LEAST) + F.pmod(F.hash(text), F.lit(below - _LEAST))).cast("int")
+    kept = rows.withColumn(name, F.array_sort(F.array_distinct(F.filter(hashes, lambda h: h < below))))
+    return kept.withColumn(name, F.when(F.coalesce(F.length(text), F.lit(0)) == 0, F.array().cast("array<int>"))
+                           .when(F.size(name) == 0, F.array(whole)).otherwise(F.col(name)))
 
 
 def likeness(one: str, two: str) -> Column:
-    """Share of common shingles among all shingles of two texts; 1 if neither has any."""
+    """Share of common runs among all runs of two texts, estimated; 1 if both are empty."""
     union = F.size(F.array_union(one, two))
     return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(one, two)) / union)
 
 
 def containment(part: str, whole: str) -> Column:
-    """Share of the shingles of ``part`` that ``whole`` has too; 1 if ``part`` has none."""
+    """Share of the runs of ``part`` that ``whole`` has too, estimated; 1 if ``part`` is empty."""
     return F.when(F.size(part) == 0, 1.0).otherwise(F.size(F.array_intersect(part, whole)) / F.size(part))
 
 
 def as_text(sketch: str) -> Column:
     """A sketch as text: its hashes in order, separated by spaces."""
     return F.array_join(F.col(sketch).cast("array<string>"), " ")
+
+
+def with_ranges(documents: DataFrame, ranges: int) -> DataFrame:
+    """Add ``range``, which rises with ``doc_id`` and splits the rows into parts of similar size."""
+    bounds = documents.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.25 / ranges)
+    starts = F.array(*map(F.lit, sorted(set(bounds)))).cast("array<double>")
+    return documents.withColumn("range", F.size(F.filter(starts, lambda start: start <= F.col("doc_id").cast("double"))).cast("long"))
+
+
+def with_next(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of each document with ``next``, the text of the one with the next smaller id.
+
+    After the smallest id comes the largest, so a single document is its own next
+    one. A null text reads as empty; an empty table gives an empty result. Ids are cut
+    into ranges of similar row count, so that no task puts most documents in order,
+    and the first document of each range is joined to the last of the one before.
+    """
+    spark = documents.sparkSession
+    documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    ranged = with_ranges(documents, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    firsts = sorted((tuple(r) for r in ranged.groupBy("range").agg(F.max("doc_id")).collect()), reverse=True)
+    following = [(r, firsts[(i + 1) % len(firsts)][1]) for i, (r, _) in enumerate(firsts)]
+    after = spark.createDataFrame(following, "range long, doc_id long")
+    heads = documents.join(F.broadcast(after), "doc_id").select("range", F.col("text").alias("head"))
+    inside = Window.partitionBy("range").orderBy(F.desc("doc_id"))
+    return (ranged.withColumn("next", F.lead("text").over(inside)).alias("own")
+            .join(F.broadcast(heads.alias("after")), (F.col("own.range") == F.col("after.range")) & F.col("next").isNull(), "left")
+            .select("doc_id", "own.text", F.coalesce("next", "head").alias("next")))
+
+
+def compare_versions(rows: DataFrame) -> DataFrame:
+    """Fingerprint ``text`` and its version ``edited``, and compare ``text`` with that and with ``next``.
+
+    Returns ``doc_id``, ``n_chars``, ``edited_sha256``, both fingerprints as text,
+    ``near_edited`` and ``near_next``. Texts may be empty but not null.
+    """
+    rows = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), "text", "next", "edited", F.sha2("edited", 256).alias("edited_sha256"))
+    for text, sketch in (("text", "sketch"), ("next", "next_sketch"), ("edited", "edited_sketch")):
+        rows = with_sketch(rows, text, sketch).drop(text)
+    return rows.select("doc_id", "n_chars", "edited_sha256", as_text("sketch").alias("fingerprint"), as_text("edited_sketch").alias("edited_fingerprint"),
+                       likeness("sketch", "edited_sketch").alias("near_edited"), likeness("sketch", "next_sketch").alias("near_next"))

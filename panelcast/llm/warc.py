@@ -24,7 +24,7 @@ from panelcast.session import run_dir
 
 SEGMENT_BYTES = 64 << 10
 CHUNK_BYTES = 8 << 10
-RECORDS_PER_ARCHIVE = 5_000  # a reader holds one archive in memory
+ARCHIVE_BYTES = 128 << 20  # a reader holds one archive in memory; no block is longer than a segment, so the count of records keeps to this
 LEAST_REVISIT_BYTES = 100  # smaller payloads are stored each time
 _DATE = "1970-01-01T00:00:00Z"  # the pages come without a time of capture
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -113,7 +113,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
               .agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
     (pages.join(firsts, "digest", "left").select("page_id", "url", "html", "digest", "first")
      .mapInArrow(_write, "value string").write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path))
+     .option("maxRecordsPerFile", ARCHIVE_BYTES // SEGMENT_BYTES).text(path))
 
 
 _RECORDS = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()),

@@ -1,9 +1,11 @@
 """Archives give back the pages written to them. The pages are made up for the tests."""
 
+import gzip
 import hashlib
 
 import pytest
 
+from panelcast.llm import warc
 from panelcast.llm.warc import DamagedRecord, chunked, read_archives, records, unchunked, write_archives
 
 
@@ -35,6 +37,15 @@ def test_pages_come_back(spark, tmp_out):
             assert (found[i].record_type, found[i].payload) == ("response", payload)
 
 
+def test_archives_of_large_pages_keep_to_their_size(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 10 * warc.SEGMENT_BYTES)
+    pages = spark.range(6).selectExpr("id as page_id", "null as url", "repeat(cast(id as string), 300000) as html").coalesce(1)
+    write_archives(pages, f"{tmp_out}/warc")
+    sizes = [len(gzip.decompress(r.content)) for r in spark.read.format("binaryFile").load(f"{tmp_out}/warc").collect()]
+    assert len(sizes) == 3 and max(sizes) < 11 * warc.SEGMENT_BYTES
+    assert {len(r.payload) for r in read_archives(spark, f"{tmp_out}/warc").collect()} == {300_000}
+
+
 def test_no_pages(spark, tmp_out):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_out}/warc")
     assert read_archives(spark, f"{tmp_out}/warc").count() == 0
