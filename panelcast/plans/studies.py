@@ -11,9 +11,9 @@ from panelcast.operators.cross_section import mean_of_others, ranked
 from panelcast.operators.exponential import exponential_corr
 from panelcast.operators.resample import ORD, Fill, resample
 from panelcast.operators.rolling import rolling_corr
-from panelcast.plans.correlation_job import TWO_YEARS, correlations
+from panelcast.plans.correlation_job import TWO_YEARS, correlate_panel, correlations, market_bins
 from panelcast.plans.daily import ALIGN_MARKET_SQL, RESAMPLE_INTERPOLATE_SQL, RESAMPLE_ZERO_FILL_SQL
-from panelcast.plans.jobs import MARKET_CORRELATION_JOB_SQL, ZERO_FILL_CORRELATION_SQL, job_sql
+from panelcast.plans.jobs import MARKET_CORRELATION_JOB_SQL, NA_FILL_CORRELATION_SQL, ZERO_FILL_CORRELATION_SQL, job_sql
 from panelcast.sources.tables import check_unique_dates, load_company_returns, load_market_returns, read_table
 
 
@@ -86,6 +86,34 @@ def correlation_quintile_returns(spark: SparkSession, tables_dir: str, groups: i
                                            F.avg(F.coalesce("returns", F.lit(0.0))).alias("returns")))
 
 
+def fill_strategy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each company's market correlations depend on the way days without a value are filled.
+
+    One row per company and strategy, also where no window is complete. ``shift`` is the mean
+    distance from the interpolated panel's correlation over the dates that have both. Zero fill
+    is the unfilled panel with zeros for nulls, so both go through one resample and one window.
+    """
+    company, market = load_company_returns(spark, tables_dir), load_market_returns(spark, tables_dir, check=False)
+    market_rows = check_unique_dates(market)
+    gaps = (resample(company, "B", Fill.NA, keep_ordinal=True)
+            .select("companyid", "date", ORD, F.col("returns").cast("float").alias("na"))
+            .withColumn("zero", F.coalesce("na", F.lit(0).cast("float"))))
+    plain = correlate_panel(gaps, market_bins(market, "B", "date"), "B", TWO_YEARS, ["na", "zero"], market_rows=market_rows, require_all=False)
+    linear = correlations(company, market, market_rows=market_rows).withColumnRenamed("returns", "linear")
+    value = lambda name: F.max(F.col(name).cast("float")).cast("double").alias(name)
+    by_date = (plain.select("companyid", "date", "na", "zero").unionByName(linear, allowMissingColumns=True)
+               .groupBy("companyid", "date").agg(value("na"), value("zero"), value("linear")))
+    strategies = {"zero-fill": "zero", "na-fill": "na", "interpolate-linear": "linear"}
+    summary = lambda label, name: F.struct(
+        F.lit(label).alias("strategy"), F.count(name).alias("windows"), F.min(name).alias("lowest"), F.avg(name).alias("average"),
+        F.max(name).alias("highest"), F.avg(F.abs(F.col(name) - F.col("linear"))).alias("shift"))
+    # a row without a date keeps companies that have no complete window
+    everyone = company.select("companyid").distinct()
+    return (by_date.unionByName(everyone, allowMissingColumns=True).groupBy("companyid")
+            .agg(F.array(*[summary(label, name) for label, name in strategies.items()]).alias("found"))
+            .select("companyid", F.inline("found")))
+
+
 # ---- reference SQL (DuckDB) --------------------------------------------------
 
 ROLLING_CORRELATION_EXPONENTIAL_SQL = f"""
@@ -131,3 +159,16 @@ placed AS (SELECT *, (1 + 5 * (row_number() OVER (PARTITION BY date ORDER BY r,
 SELECT date, quintile, count(*) AS companies, avg(r) AS correlation, avg(coalesce(v, 0)) AS returns
 FROM placed LEFT JOIN earned ON earned.companyid = placed.companyid AND month = date_trunc('month', date) + INTERVAL 1 MONTH GROUP BY date, quintile
 """
+
+FILL_STRATEGY_COMPARISON_SQL = f"""
+WITH linear AS MATERIALIZED ({MARKET_CORRELATION_JOB_SQL}),
+found AS (SELECT 'zero-fill' AS strategy, companyid, date, returns FROM ({ZERO_FILL_CORRELATION_SQL})
+          UNION ALL SELECT 'na-fill', companyid, date, returns FROM ({NA_FILL_CORRELATION_SQL})
+          UNION ALL SELECT 'interpolate-linear', companyid, date, returns FROM linear),
+wanted AS (SELECT companyid, strategy FROM (SELECT DISTINCT companyid FROM company_returns),
+                  (VALUES ('zero-fill'), ('na-fill'), ('interpolate-linear')) v(strategy))
+SELECT w.companyid, w.strategy, count(f.returns) AS windows, min(f.returns)::DOUBLE AS lowest, avg(f.returns::DOUBLE) AS average,
+       max(f.returns)::DOUBLE AS highest, avg(abs(f.returns::DOUBLE - l.returns::DOUBLE)) AS shift
+FROM wanted w LEFT JOIN found f USING (companyid, strategy) LEFT JOIN linear l ON l.companyid = f.companyid AND l.date = f.date
+GROUP BY w.companyid, w.strategy
+"""

@@ -13,6 +13,7 @@ CASES = [
     (studies, "peer_average_correlation", ["companyid", "date"]),
     (studies, "correlation_revision_report", ["companyid", "date"]),
     (studies, "correlation_quintile_returns", ["date", "quintile"]),
+    (studies, "fill_strategy_comparison", ["companyid", "strategy"]),
     (reports, "faulty_company_days", ["companyid", "date"]),
     (reports, "market_correlation_export_order", ["position"]),
 ]
