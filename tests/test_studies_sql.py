@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from panelcast.plans import reports, studies
+from panelcast.plans import intraday, reports, studies
 from tests.conftest import data_root
 from tests.sqlcheck import compare, duck
 
@@ -14,6 +14,7 @@ CASES = [
     (studies, "correlation_revision_report", ["companyid", "date"]),
     (studies, "correlation_quintile_returns", ["date", "quintile"]),
     (studies, "fill_strategy_comparison", ["companyid", "strategy"]),
+    (intraday, "tick_market_correlation", ["companyid", "date"]),
     (reports, "faulty_company_days", ["companyid", "date"]),
     (reports, "market_correlation_export_order", ["position"]),
 ]
