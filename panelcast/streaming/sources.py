@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from panelcast.session import local_path
 from panelcast.sources.tables import table_path
 
+# Each micro-batch costs a fixed time, mostly for committing the state of every
+# partition, so a batch takes many files. Its bytes bound the state it adds.
+BATCH_BYTES = 256 << 20
+
 
 def stream_path(tables_dir: str, name: str) -> str:
     """Path for a file stream over a table: the folder itself, or a glob for a single-file table."""
@@ -20,10 +24,10 @@ def stream_path(tables_dir: str, name: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream a Parquet table with its batch schema, a few files per micro-batch."""
+def read_stream(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream a Parquet table with its batch schema, about ``batch_bytes`` of files per micro-batch."""
     schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
             .parquet(stream_path(tables_dir, name)))
 
 

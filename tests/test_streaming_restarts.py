@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelcast.plans.correlation_job import correlations
@@ -52,3 +53,23 @@ def test_returns_in_several_files_are_revised_by_late_ones(spark, sf0001, tmp_ou
     keys = ["companyid", "date"]
     both = spark.read.parquet(path).select(*keys, F.col("returns").alias("got")).join(want, keys, "full")
     assert both.where("got is null or returns is null or abs(got - returns) > 1e-6").isEmpty()
+
+
+def _split_feed(spark, sf0001, tables, files):
+    """Write the tick feed as several files in delivery order."""
+    feed = spark.read.parquet(os.path.join(sf0001, "intraday_returns.parquet"))
+    parts = feed.withColumn("part", F.ntile(files).over(Window.orderBy("received_at", "tick_id"))).cache()
+    for i in range(files):
+        _add(parts.where(F.col("part") == i + 1).drop("part"), tables, "intraday_returns")
+    return feed
+
+
+def _batches(checkpoint):
+    return [name for name in os.listdir(os.path.join(checkpoint, "offsets")) if name.isdigit()]
+
+
+def test_bins_take_many_small_files_in_one_batch(spark, sf0001, tmp_out):
+    feed = _split_feed(spark, sf0001, f"{tmp_out}/tables", 4)
+    run = ticks.run_intraday_bins(spark, f"{tmp_out}/tables", f"{tmp_out}/bins")
+    assert len(_batches(run.checkpoint)) <= 2  # the rows, and one that only closes bins
+    assert _rows(run.read(spark, BINS_SCHEMA)) == _rows(ticks.batch_bins(feed))
