@@ -73,3 +73,10 @@ def test_bins_take_many_small_files_in_one_batch(spark, sf0001, tmp_out):
     run = ticks.run_intraday_bins(spark, f"{tmp_out}/tables", f"{tmp_out}/bins")
     assert len(_batches(run.checkpoint)) <= 2  # the rows, and one that only closes bins
     assert _rows(run.read(spark, BINS_SCHEMA)) == _rows(ticks.batch_bins(feed))
+
+
+def test_deduplication_takes_many_small_files_in_one_batch(spark, sf0001, tmp_out):
+    feed = _split_feed(spark, sf0001, f"{tmp_out}/tables", 4)
+    run = ticks.run_tick_dedup(spark, f"{tmp_out}/tables", f"{tmp_out}/ticks")
+    assert len(_batches(run.checkpoint)) <= 2
+    assert spark.read.parquet(run.output).count() == feed.select("tick_id").distinct().count()
