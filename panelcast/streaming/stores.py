@@ -45,7 +45,8 @@ class Staging:
     def drain(self, stream: DataFrame, prepare: Callable[[DataFrame], DataFrame], checkpoint: str):
         """Stage everything that has arrived; return the ended query."""
         def stage(batch: DataFrame, batch_id: int) -> None:
-            rows = prepare(batch).withColumn(STAGE_BUCKET, bucket_of("companyid", self.n_buckets))
+            # Gathered by bucket first, or every task would write a file to every bucket.
+            rows = prepare(batch).withColumn(STAGE_BUCKET, bucket_of("companyid", self.n_buckets)).repartition(self.n_buckets, STAGE_BUCKET)
             (rows.withColumn(STAGE_BATCH, F.lit(int(batch_id))).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(STAGE_BUCKET, STAGE_BATCH).parquet(self.rows_dir))
 

@@ -80,3 +80,19 @@ def test_deduplication_takes_many_small_files_in_one_batch(spark, sf0001, tmp_ou
     run = ticks.run_tick_dedup(spark, f"{tmp_out}/tables", f"{tmp_out}/ticks")
     assert len(_batches(run.checkpoint)) <= 2
     assert spark.read.parquet(run.output).count() == feed.select("tick_id").distinct().count()
+
+
+def _staged(path):
+    """Number of files in each folder of staged rows that has any."""
+    found = [sum(name.endswith(".parquet") for name in names) for _, _, names in os.walk(path)]
+    return [n for n in found if n]
+
+
+def test_a_batch_is_staged_in_one_file_per_bucket(spark, tmp_out):
+    rows = spark.range(0, 400, 1, 8).selectExpr("id as companyid", "date'2020-01-06' as date", "cast(0.5 as float) as returns")
+    rows.write.parquet(f"{tmp_out}/in")
+    staged = stores.Staging(spark, f"{tmp_out}/staged", stores.RETURNS_SCHEMA, 4)
+    stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_out}/in")
+    staged.drain(stream, lambda batch: batch.repartition(8), f"{tmp_out}/checkpoint")
+    assert _staged(f"{tmp_out}/staged/rows") == [1, 1, 1, 1]
+    assert staged.rows().count() == 400
