@@ -17,12 +17,14 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.operators.align import join_small
 from panelcast.operators.buckets import bucket_of
 from panelcast.operators.resample import ORD, Fill, resample
 from panelcast.plans.correlation_job import build_store, correlations
 from panelcast.plans.intraday import SESSION_BINS, correlate_session_sums, session_calendar
 from panelcast.session import run_dir
-from panelcast.sources.store import begin_refresh, fingerprint, overwrite_buckets, read_manifest, read_store, write_manifest
+from panelcast.sources.store import (BUCKET_COL, begin_refresh, fingerprint, overwrite_buckets, read_manifest, read_store,
+                                     write_manifest)
 from panelcast.sources.tables import (clean_panel, load_company_returns, load_market_minutes, load_market_returns,
                                       check_unique_dates)
 from panelcast.streaming.sources import read_stream
@@ -62,10 +64,10 @@ class Staging:
         return self.spark.read.schema(self.schema).parquet(self.rows_dir)
 
     def uncovered(self) -> tuple[DataFrame, int | None]:
-        """Buckets with rows that the output lacks, and the last batch that brought any (None: there are none)."""
+        """Staged rows that the output lacks, and the last batch that brought any (None: there are none)."""
         covered = self.spark.read.schema("id long").parquet(self.covered_dir).agg(F.max("id")).first()[0]
         new = self.rows().where(F.col(STAGE_BATCH) > covered)
-        return new.select(STAGE_BUCKET).distinct(), new.agg(F.max(STAGE_BATCH)).first()[0]
+        return new, new.agg(F.max(STAGE_BATCH)).first()[0]
 
     def cover(self, batch: int) -> None:
         """Note that the output holds all batches up to this one."""
@@ -82,18 +84,21 @@ def run_late_returns_refresh(spark: SparkSession, tables_dir: str, out_dir: str)
         build_store(company, store_dir)
     manifest = read_manifest(spark, store_dir)
     n = int(manifest["buckets"])
-    late = Staging(spark, f"{out_dir}/staged_late", RETURNS_SCHEMA, n)
+    # The store may have thousands of buckets, far too many folders for a few late rows.
+    late = Staging(spark, f"{out_dir}/staged_late", RETURNS_SCHEMA, min(n, OUTPUT_BUCKETS))
     late.drain(read_stream(spark, tables_dir, "late_returns"),
                lambda batch: clean_panel(batch.select("companyid", "date", "returns")), f"{out_dir}/_checkpoints/late_returns")
-    changed, last = late.uncovered()
+    new, last = late.uncovered()
     if last is None:
         return store_dir
-    merged = (company.withColumn(STAGE_BUCKET, bucket_of("companyid", n)).unionByName(late.rows().drop(STAGE_BATCH))
-              .join(changed, STAGE_BUCKET, "left_semi").drop(STAGE_BUCKET))
+    late_rows = late.rows().drop(STAGE_BUCKET, STAGE_BATCH)
+    changed = new.select(bucket_of("companyid", n).alias(BUCKET_COL)).distinct()
+    merged = company.unionByName(late_rows).withColumn(BUCKET_COL, bucket_of("companyid", n))
+    merged = join_small(merged, changed, [BUCKET_COL], "left_semi", n).drop(BUCKET_COL)
     dense = resample(merged, "B", Fill.LINEAR).select("companyid", "date", F.col("returns").cast("float"))
     begin_refresh(spark, store_dir)
     overwrite_buckets(dense, store_dir, n)
-    source = fingerprint(company.unionByName(late.rows().drop(STAGE_BUCKET, STAGE_BATCH)))
+    source = fingerprint(company.unionByName(late_rows))
     write_manifest(spark, store_dir, n, source, manifest["settings"])
     late.cover(last)
     return store_dir
@@ -119,9 +124,9 @@ def run_na_fill_correlation(spark: SparkSession, tables_dir: str, out_dir: str,
     result_dir = f"{out_dir}/correlations"
     staged = Staging(spark, f"{out_dir}/staged_rows", RETURNS_SCHEMA, n_buckets)
     staged.drain(read_stream(spark, tables_dir, "company_returns"), clean_panel, f"{out_dir}/_checkpoints/company_returns")
-    changed, last = staged.uncovered()
+    new, last = staged.uncovered()
     if last is not None:
-        rows = staged.rows().join(changed, STAGE_BUCKET, "left_semi").drop(STAGE_BUCKET, STAGE_BATCH)
+        rows = staged.rows().join(new.select(STAGE_BUCKET).distinct(), STAGE_BUCKET, "left_semi").drop(STAGE_BUCKET, STAGE_BATCH)
         overwrite_buckets(correlations(rows, market, strategy=Fill.NA, market_rows=market_rows), result_dir, n_buckets)
         staged.cover(last)
     return result_dir
@@ -151,9 +156,9 @@ def run_intraday_market_correlation(spark: SparkSession, tables_dir: str, out_di
     open_bins(spark, tables_dir, staged.rows(), watermark(query)).write.parquet(tail_dir)
 
     tail = spark.read.schema(BINS_SCHEMA).parquet(tail_dir).withColumn(STAGE_BUCKET, bucket_of("companyid", n_buckets))
-    changed, last = staged.uncovered()
-    changed = changed.unionByName(tail.select(STAGE_BUCKET)).distinct()
-    bins = staged.rows().drop(STAGE_BATCH).unionByName(tail).join(changed, STAGE_BUCKET, "left_semi")
+    new, last = staged.uncovered()
+    changed = new.select(STAGE_BUCKET).unionByName(tail.select(STAGE_BUCKET)).distinct()
+    bins = join_small(staged.rows().drop(STAGE_BATCH).unionByName(tail), changed, [STAGE_BUCKET], "left_semi", n_buckets)
     sums = cal.attach_ordinal(bins.select("companyid", "ts", "returns"), "ts", ORD) \
         .groupBy("companyid", ORD).agg(F.sum("returns").alias("returns"))
     overwrite_buckets(correlate_session_sums(sums, minutes, cal, SESSION_BINS), result_dir, n_buckets, time_col="ts")

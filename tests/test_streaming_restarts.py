@@ -96,3 +96,15 @@ def test_a_batch_is_staged_in_one_file_per_bucket(spark, tmp_out):
     staged.drain(stream, lambda batch: batch.repartition(8), f"{tmp_out}/checkpoint")
     assert _staged(f"{tmp_out}/staged/rows") == [1, 1, 1, 1]
     assert staged.rows().count() == 400
+
+
+def test_late_rows_for_many_buckets_are_staged_in_few_folders(spark, tmp_out):
+    buckets = stores.OUTPUT_BUCKETS + 6
+    company = spark.range(16 * buckets).selectExpr("id as companyid", "date'2020-01-06' as date", "1.0D as returns")
+    late = company.where(f"companyid < {buckets}").selectExpr("companyid", "date'2020-01-08' as date", "3.0D as returns", "timestamp_ntz'2020-01-09 00:00:00' as arrived_at")
+    company.write.parquet(f"{tmp_out}/tables/company_returns.parquet")
+    late.write.parquet(f"{tmp_out}/tables/late_returns.parquet")
+    store = stores.run_late_returns_refresh(spark, f"{tmp_out}/tables", f"{tmp_out}/out")
+    assert len(_staged(f"{tmp_out}/out/staged_late/rows")) <= stores.OUTPUT_BUCKETS
+    found = spark.read.parquet(store).groupBy("date").agg(F.count("*"), F.avg("returns")).orderBy("date").collect()
+    assert [tuple(row)[1:] for row in found] == [(16 * buckets, 1.0), (buckets, 2.0), (buckets, 3.0)]
