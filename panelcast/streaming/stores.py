@@ -126,7 +126,7 @@ def run_na_fill_correlation(spark: SparkSession, tables_dir: str, out_dir: str,
     staged.drain(read_stream(spark, tables_dir, "company_returns"), clean_panel, f"{out_dir}/_checkpoints/company_returns")
     new, last = staged.uncovered()
     if last is not None:
-        rows = staged.rows().join(new.select(STAGE_BUCKET).distinct(), STAGE_BUCKET, "left_semi").drop(STAGE_BUCKET, STAGE_BATCH)
+        rows = join_small(staged.rows(), new.select(STAGE_BUCKET).distinct(), [STAGE_BUCKET], "left_semi", n_buckets).drop(STAGE_BUCKET, STAGE_BATCH)
         overwrite_buckets(correlations(rows, market, strategy=Fill.NA, market_rows=market_rows), result_dir, n_buckets)
         staged.cover(last)
     return result_dir
