@@ -11,10 +11,13 @@ def settled(rows: DataFrame) -> DataFrame:
 
     Executors keep shuffle files until the driver's garbage collection finds them
     unused. A driver with free memory seldom collects, so a job of many steps would
-    otherwise fill the executors' disks with the files of all its steps.
+    otherwise fill the executors' disks with the files of all its steps. ``rows``
+    itself holds on to the files it was made from, so it is given up first; a caller
+    that keeps a name for it keeps these files too.
     """
     kept = rows.checkpoint()
-    rows.sparkSession.sparkContext._jvm.System.gc()
+    del rows
+    kept.sparkSession.sparkContext._jvm.System.gc()
     return kept
 
 

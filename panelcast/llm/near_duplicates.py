@@ -214,7 +214,7 @@ def matching(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 def _sets_of(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """Full shingle sets of the documents in ``ids``."""
     chosen = matching(texts, ids.withColumnRenamed("id", "doc_id"), "left_semi")
-    return chosen.mapInArrow(lambda b: _sets(b, width), "id long, shingles array<long>").dropDuplicates(["id"]).checkpoint()
+    return settled(chosen.mapInArrow(lambda b: _sets(b, width), "id long, shingles array<long>").dropDuplicates(["id"]))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
