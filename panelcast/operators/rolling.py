@@ -29,6 +29,7 @@ from panelcast.functions.values import floor_div
 _CHUNK = "__rchunk"
 _SLOT = "__rslot"
 _BLOCK = "__rblock"
+TASKS_PER_PARTITION = 2  # window tasks for each of the session's shuffle partitions
 
 
 def default_chunk(spark, window: int) -> int:
@@ -71,8 +72,10 @@ def _trailing_moments(df: DataFrame, keys: Sequence[str], ordinal_col: str, x_co
     df = df.withColumn(_SLOT, floor_div(o, chunk)).withColumn(_BLOCK, floor_div(o, w))
     in_halo = F.pmod(o, F.lit(chunk)) >= chunk - (w - 1)
     slots = F.when(in_halo, F.array(F.col(_SLOT), F.col(_SLOT) + 1)).otherwise(F.array(F.col(_SLOT)))
-    # One exchange by (key, chunk) serves the windows by chunk and by block.
-    df = df.select("*", F.explode(slots).alias(_CHUNK)).repartition(*keys, _CHUNK)
+    # One exchange by (key, chunk) serves the windows by chunk and by block. Its number is given, since the windows
+    # need many times the memory of the small, well compressed rows by whose size Spark would put partitions together.
+    parts = TASKS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df = df.select("*", F.explode(slots).alias(_CHUNK)).repartition(parts, *keys, _CHUNK)
 
     block = Window.partitionBy(*keys, _CHUNK, _BLOCK)
     growing = (Window.unboundedPreceding, Window.currentRow)

@@ -261,3 +261,10 @@ def test_bucket_count(spark, n, buckets):
 
 def test_negative_id_bucket(spark):
     assert spark.range(1).select(bucket_of(F.lit(-3), 5).alias("b")).first()["b"] == 2
+
+
+def test_rolling_windows_are_dealt_over_more_tasks_than_the_shuffle_partitions(spark):
+    rows = spark.range(20_000).selectExpr("id % 1000 as companyid", "id div 1000 as __bin", "double(id % 7) as returns", "double(id % 5) as market")
+    found = rolling_corr(rows, ["companyid"], "__bin", ["returns"], "market", 3)
+    tasks = found.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
