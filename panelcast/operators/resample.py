@@ -90,9 +90,11 @@ def fill_bins(binned: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
     linear = strategy is Fill.LINEAR
     keys = list(keys)
     b = F.col(ordinal_col)
-    # The explicit (always true) filter keeps both uses of ``df`` below on one
-    # plan, so the bins are shuffled once and reused by the summary.
-    df = binned.withColumn(_CHUNK, floor_div(b, chunk_bins)).where(F.col(_CHUNK).isNotNull())
+    # One exchange serves both uses of ``df`` below. The explicit (always true) filter keeps them on one plan.
+    # The number of tasks is given, since a bin takes many times the memory while it is sorted that it takes
+    # in a well compressed shuffle file, by whose size Spark would put partitions together.
+    parts = int(binned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df = binned.withColumn(_CHUNK, floor_div(b, chunk_bins)).where(F.col(_CHUNK).isNotNull()).repartition(parts, *keys, _CHUNK)
     w = Window.partitionBy(*keys, _CHUNK).orderBy(ordinal_col)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -134,8 +136,7 @@ def fill_bins(binned: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
 
     # The rest of a gap that reaches into later chunks is cut into one piece per chunk. The
     # pieces are dealt out before their bins are listed, so a long gap is no single task's work.
-    # The number is given since they are so small until then that Spark would put them together.
-    parts = int(binned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Their number is given too, since they are so small until then that Spark would put them together.
     next_b, piece = F.col("__carry_next_b"), F.col("__piece")
     pieces = (summary.where(next_b.isNotNull())
               .select("*", F.explode(F.sequence(F.col(_CHUNK) + 1, floor_div(next_b, chunk_bins))).alias("__piece"))

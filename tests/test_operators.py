@@ -268,3 +268,9 @@ def test_rolling_windows_are_dealt_over_more_tasks_than_the_shuffle_partitions(s
     found = rolling_corr(rows, ["companyid"], "__bin", ["returns"], "market", 3)
     tasks = found.select(F.spark_partition_id().alias("task")).distinct().count()
     assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_bins_are_filled_in_as_many_tasks_as_the_shuffle_partitions(spark):
+    rows = spark.range(20_000).selectExpr("id % 1000 as companyid", "date_add(date'2020-01-06', int(id div 1000)) as date", "double(id) as returns")
+    tasks = resample(rows, "B", Fill.LINEAR).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks >= int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -35,3 +35,13 @@ def test_single_company_read_prunes_to_its_bucket(spark, sf0001, tmp_out):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(partition" in plan
     assert "PushedFilters: [IsNotNull(companyid), EqualTo(companyid,100004242)]" in plan
+
+
+def test_filling_gaps_reads_the_company_table_once(spark, tmp_out):
+    from panelcast.operators.resample import resample
+    from panelcast.sources.tables import load_company_returns
+    rows = spark.range(2000).selectExpr("id % 20 as companyid", "date_add(date'2020-01-06', int(id)) as date", "double(id) as returns")
+    rows.write.parquet(f"{tmp_out}/company_returns.parquet")
+    df = resample(load_company_returns(spark, tmp_out), "B", "interpolate-linear")
+    df.collect()
+    assert plan_text(df).split("== Initial Plan ==")[0].count("FileScan") == 1
