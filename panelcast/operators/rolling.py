@@ -65,7 +65,7 @@ def _trailing_moments(df: DataFrame, keys: Sequence[str], ordinal_col: str, x_co
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    w, given = int(window), df.columns
+    w = int(window)
     chunk = max(int(chunk_rows or default_chunk(df.sparkSession, w)), w)
     o = F.col(ordinal_col)
 
@@ -99,12 +99,14 @@ def _trailing_moments(df: DataFrame, keys: Sequence[str], ordinal_col: str, x_co
         varies = parts_vary | (F.col(f"__tail.first_{number}") != F.col(col).cast("double"))
         return F.when(varies, joined(spread, mean, mean)).otherwise(F.lit(0.0))
 
-    out, moments = [varying(0, y_col, "vy", "my").alias("__vy")], []
+    # One step for each column keeps the methods that Spark generates short enough for the JVM to compile.
+    df, moments = df.select("*", F.inline(F.array(F.struct(varying(0, y_col, "vy", "my").alias("__vy"))))), []
     for i, x in enumerate(x_cols):
         complete = head[f"n{i}"] + F.when(n_tail > 0, tail[f"n{i}"]).otherwise(0) == w
-        out += [F.when(complete, joined(f"c{i}", f"mx{i}", "my")).alias(f"__c{i}"), F.when(complete, varying(i + 1, x, f"vx{i}", f"mx{i}")).alias(f"__vx{i}")]
+        out = F.struct(F.when(complete, joined(f"c{i}", f"mx{i}", "my")).alias(f"__c{i}"), F.when(complete, varying(i + 1, x, f"vx{i}", f"mx{i}")).alias(f"__vx{i}"))
+        df = df.select("*", F.inline(F.array(out)))
         moments.append((F.col(f"__c{i}"), F.col(f"__vx{i}"), F.when(F.col(f"__vx{i}").isNotNull(), F.col("__vy"))))
-    return df.select(*given, F.inline(F.array(F.struct(*out)))), moments
+    return df, moments
 
 
 def rolling_corr(df: DataFrame, keys: Sequence[str], ordinal_col: str, x_cols: Sequence[str], y_col: str,

@@ -1,5 +1,7 @@
 """Physical plan shape of the main queries: JVM-only expressions, a broadcast market, keyed windows."""
 
+import re
+
 import pytest
 
 from panelcast.plans import daily, jobs
@@ -45,3 +47,22 @@ def test_filling_gaps_reads_the_company_table_once(spark, tmp_out):
     df = resample(load_company_returns(spark, tmp_out), "B", "interpolate-linear")
     df.collect()
     assert plan_text(df).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+@pytest.mark.parametrize("measures", [["returns"], ["returns", "price", "volume"]])
+def test_generated_methods_of_rolling_correlations_are_short_enough_to_compile(spark, tmp_out, measures):
+    from panelcast.operators.buckets import bucket_of
+    from panelcast.plans.correlation_job import correlate_panel
+    days = spark.range(100).selectExpr("1L as companyid", "date_add(date'2020-01-06', int(id)) as date", *[f"float(id) as {m}" for m in measures])
+    days.write.parquet(f"{tmp_out}/panel")
+    market = days.selectExpr("date", "double(companyid) as __market")
+    corr = correlate_panel(spark.read.parquet(f"{tmp_out}/panel"), market, "B", 20, measures, market_rows=100)
+    corr = corr.select("companyid", "date", *measures, bucket_of("companyid", 7))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+        code = debug.codegenString(corr._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)) <= 8000  # the JVM only interprets longer ones
