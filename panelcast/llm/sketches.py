op9_fingerprints: hash the character runs of ASCII text as bytes and sort hashes as plain numbers

Symptom: Fingerprinting documents took 2,475 s of JVM CPU and 60 s of garbage collection per GB of input.
Evidence: One stage held 1,285 of about 1,300 task seconds. In it, a pattern match built a string for every character of the text, and array_sort called a comparing function for every pair of hashes.
Fix: Texts are cut into pieces of 256 characters. An ASCII piece is hashed from its bytes, others as before, and sort_array orders the hashes. The fingerprints stay the same.
Effect: at 0.6 GB of input CPU 1348 -> 1063 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 102 -> 81 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 13595 -> 9780 s, shuffle 6.83 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 302 -> 207 s, peak JVM execution memory of a task 238 -> 238 MB; with hot keys, at 0.6 GB of input CPU 574 -> 467 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 39 -> 33 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -16,6 +16,20 @@ from pyspark.sql import functions as F
 RUN = 12
 KEPT = 1 / 4
 _LEAST, _RANGE = -(1 << 31), 1 << 32  # of Spark's 32-bit hash
+_BELOW = int(_LEAST + KEPT * _RANGE)
+_PIECE = 256  # characters of a text whose runs are hashed together
+
+
+def _kept_hashes(piece: Column) -> Column:
+    """All hashes of runs in ``piece`` that stay.
+
+    In ASCII a character is a byte, and bytes are cut out at less cost than a pattern finds
+    characters. The pattern also starts a run in the middle of a character beyond U+FFFF.
+    """
+    from_bytes = F.transform(F.sequence(F.lit(1), F.octet_length(piece) - (RUN - 1)),
+                             lambda start: F.hash(F.substring(piece.cast("binary"), start, F.lit(RUN))))
+    from_pattern = F.transform(F.regexp_extract_all(piece, F.lit(f"(?s)(?=(.{{{RUN}}}))"), F.lit(1)), lambda run: F.hash(run))
+    return F.filter(F.when(F.octet_length(piece) == F.length(piece), from_bytes).otherwise(from_pattern), lambda h: h < _BELOW)
 
 
 def with_sketch(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -24,10 +38,11 @@ def with_sketch(rows: DataFrame, text: str, name: str) -> DataFrame:
     A text none of whose hashes stay, as happens below about 30 characters, has one
     hash made of the whole text. Only null and the empty text have an empty sketch.
     """
-    below = int(_LEAST + KEPT * _RANGE)
-    hashes = F.transform(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{RUN}}}))"), F.lit(1)), lambda run: F.hash(run))
-    whole = (F.lit(_LEAST) + F.pmod(F.hash(text), F.lit(below - _LEAST))).cast("int")
-    kept = rows.withColumn(name, F.array_sort(F.array_distinct(F.filter(hashes, lambda h: h < below))))
+    # Each piece also has the characters after it that its last runs reach into.
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{RUN},{_PIECE + RUN - 1}}})).{{1,{_PIECE}}}"), F.lit(1))
+    whole = (F.lit(_LEAST) + F.pmod(F.hash(text), F.lit(_BELOW - _LEAST))).cast("int")
+    # sort_array compares the numbers directly, array_sort by calling a function for each pair.
+    kept = rows.withColumn(name, F.sort_array(F.array_distinct(F.flatten(F.transform(pieces, _kept_hashes)))))
     return kept.withColumn(name, F.when(F.coalesce(F.length(text), F.lit(0)) == 0, F.array().cast("array<int>"))
                            .when(F.size(name) == 0, F.array(whole)).otherwise(F.col(name)))
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm.sketches import RUN, as_text, compare_versions, containment, likeness, with_next, with_ranges, with_sketch
+from panelcast.llm.sketches import KEPT, RUN, as_text, compare_versions, containment, likeness, with_next, with_ranges, with_sketch
 
 
 def runs(text):
@@ -53,6 +53,27 @@ def test_sketches_merge(spark):
     assert set(merged) <= set(joined) and len(joined) - len(merged) < RUN  # only the runs across the seam are new
 
 
+def test_every_run_is_hashed_once_whatever_the_script(spark):
+    rng = random.Random(7)
+    scripts = {"ascii": "abc \n\0", "accents": "abcdefgh \u00e9", "unspaced": "\u4e00\u4e8c\u4e09", "symbols": "ab\U0001f600\U0001f680", "blocks": "a"}
+    texts = ["".join(rng.choice(letters) for _ in range(n)) for letters in scripts.values() for n in (11, 12, 13, 255, 256, 257, 267, 268, 269, 2_000)]
+    texts.append("plain " * 100 + "\u00e9\U0001f600" + "plain again " * 100)
+    # a character of two UTF-16 units starts a second run, with a question mark in its place
+    halves = lambda t: {"?" + t[i + 1 : i + RUN] for i in range(len(t) - RUN + 1) if t[i] > "\uffff"}
+    listed = spark.createDataFrame([(i, r) for i, t in enumerate(texts) for r in runs(t) | halves(t)], "i int, run string")
+    expected = {i: set() for i in range(len(texts))}
+    for i, h in listed.select("i", F.hash("run")).where(F.hash("run") < int((KEPT - 0.5) * 2**32)).collect():
+        expected[i].add(h)
+    found = with_sketch(spark.createDataFrame([*enumerate(texts)], "i int, t string"), "t", "sketch").collect()
+    assert all(r.sketch == sorted(expected[r.i]) for r in found if expected[r.i])
+    assert all(len(r.sketch) == 1 for r in found if not expected[r.i])
+
+
+def test_sketches_are_sorted_as_plain_numbers(spark):
+    plan = with_sketch(spark.createDataFrame([("a text",)], "t string"), "t", "sketch")._jdf.queryExecution().optimizedPlan().toString()
+    assert "sort_array(" in plan and "array_sort(" not in plan  # array_sort calls a comparing function for each pair
+
+
 def test_odd_texts(spark):
     texts = [None, "", " \n", "one", "one", "two", "one two three four five", "long text " * 100_000]
     rows = with_sketch(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string"), "t", "sketch")
