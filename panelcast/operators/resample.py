fill_strategy_comparison: fill and correlate all three strategies in one pass

Symptom: Comparing the fill strategies shuffled 458 MB (531 MB read) for 0.03 GB of input.
Evidence: The interpolated panel and the unfilled one were resampled and windowed apart, which shuffled every company day twice (250 MB), and a third time (93 MB) to bring a date's correlations together.
Fix: The resample can add columns filled in other ways, so one window pass gives a date's three correlations in one row. Three value columns get twice the window tasks, so a task needs no more memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1410 -> 948 s, shuffle 4.77 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.32 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 5739 -> 3989 s, shuffle 29.52 -> 11.91 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 1.91 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1455 -> 971 s, shuffle 4.52 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.32 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -48,6 +48,11 @@ def _fill(strategy) -> Fill:
         raise NotImplementedError(f"unknown fill strategy: {strategy!r}")
 
 
+def filled_name(value_col: str, strategy: Fill) -> str:
+    """Name of a value column filled by a strategy other than the main one."""
+    return f"{value_col}_{strategy.name.lower()}"
+
+
 def bin_sums(df: DataFrame, freq: Frequency | str, keys: Sequence[str], time_col: str,
              value_cols: Sequence[str], ordinal_col: str = ORD) -> DataFrame:
     """Sum each key's non-null values per bin; a bin whose rows are all null is null.
@@ -77,7 +82,7 @@ def _lead_non_null(expr_sql: str) -> Column:
 
 
 def fill_bins(binned: DataFrame, keys: Sequence[str], value_cols: Sequence[str], strategy=Fill.LINEAR,
-              ordinal_col: str = ORD, chunk_bins: int = DEFAULT_CHUNK_BINS) -> DataFrame:
+              ordinal_col: str = ORD, chunk_bins: int = DEFAULT_CHUNK_BINS, beside: Sequence[Fill] = ()) -> DataFrame:
     """Expand per-bin sums to one row per bin of each key's span and fill the gaps.
 
     ``binned`` has one row per ``(keys, ordinal)``. Returns ``keys, ordinal,
@@ -85,9 +90,11 @@ def fill_bins(binned: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
     null; linear fill interpolates between the nearest non-null bins before
     and after, leaves bins before the first value null and repeats the last
     value after it. Keys never borrow values from each other.
+
+    Each further strategy in ``beside`` adds its own columns, named by :func:`filled_name`.
     """
     strategy = _fill(strategy)
-    linear = strategy is Fill.LINEAR
+    linear = Fill.LINEAR in (strategy, *beside)
     keys = list(keys)
     b = F.col(ordinal_col)
     # One exchange serves both uses of ``df`` below. The explicit (always true) filter keeps them on one plan.
@@ -149,32 +156,35 @@ def fill_bins(binned: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
     exploded = exploded.unionByName(pieces.select(*rest, F.explode(bins).alias(i)))
 
     at_obs = F.col(i) == F.col("__b0")
+
+    def filled(v: str, how: Fill) -> Column:
+        if how is Fill.ZERO:
+            return F.when(at_obs, F.coalesce(F.col(v), F.lit(0.0))).otherwise(F.lit(0.0))
+        if how is Fill.NA:
+            return F.when(at_obs, F.col(v))
+        p, n = F.col(f"__P_{v}"), F.col(f"__N_{v}")
+        interp = p["v"] + (n["v"] - p["v"]) / (n["b"] - p["b"]).cast("double") * (F.col(i) - p["b"]).cast("double")
+        return (F.when(at_obs & F.col(v).isNotNull(), F.col(v))
+                .when(p.isNull(), F.lit(None).cast("double"))
+                .when(n.isNull(), p["v"])
+                .otherwise(interp))
+
     out = [F.col(k) for k in keys] + [F.col(i).alias(ordinal_col)]
-    for v in value_cols:
-        if strategy is Fill.ZERO:
-            val = F.when(at_obs, F.coalesce(F.col(v), F.lit(0.0))).otherwise(F.lit(0.0))
-        elif strategy is Fill.NA:
-            val = F.when(at_obs, F.col(v))
-        else:
-            p, n = F.col(f"__P_{v}"), F.col(f"__N_{v}")
-            interp = p["v"] + (n["v"] - p["v"]) / (n["b"] - p["b"]).cast("double") * (F.col(i) - p["b"]).cast("double")
-            val = (F.when(at_obs & F.col(v).isNotNull(), F.col(v))
-                   .when(p.isNull(), F.lit(None).cast("double"))
-                   .when(n.isNull(), p["v"])
-                   .otherwise(interp))
-        out.append(val.cast("double").alias(v))
+    out += [filled(v, strategy).cast("double").alias(v) for v in value_cols]
+    out += [filled(v, how).cast("double").alias(filled_name(v, how)) for how in beside for v in value_cols]
     return exploded.select(*out)
 
 
 def resample(df: DataFrame, freq: Frequency | str = "B", strategy=Fill.ZERO, keys: Sequence[str] = ("companyid",),
              time_col: str = "date", value_cols: Sequence[str] = ("returns",), keep_ordinal: bool = False,
-             chunk_bins: int = DEFAULT_CHUNK_BINS) -> DataFrame:
+             chunk_bins: int = DEFAULT_CHUNK_BINS, beside: Sequence[Fill] = ()) -> DataFrame:
     """Resample each key's sparse series to ``freq`` over its own first-to-last bin.
 
     Values sharing a bin are summed (repeats included); the output has one row
     per key and bin with the bin's label in ``time_col``. With
     ``keep_ordinal`` the integer bin ordinal is kept in column ``__bin`` for
-    operators that need row positions (rolling windows).
+    operators that need row positions (rolling windows). ``beside`` adds columns
+    filled in other ways (see :func:`fill_bins`).
 
     Linear filling depends on the *next* observation of a key, which may lie
     arbitrarily far ahead; it is not suitable for point-in-time backtests.
@@ -183,7 +193,7 @@ def resample(df: DataFrame, freq: Frequency | str = "B", strategy=Fill.ZERO, key
     if isinstance(freq, FixedWidth) and 86400 % freq.seconds:
         freq = FromFirstDay(df, freq.seconds, keys, time_col)
     binned = bin_sums(df, freq, keys, time_col, value_cols)
-    filled = fill_bins(binned, keys, value_cols, strategy, chunk_bins=chunk_bins)
+    filled = fill_bins(binned, keys, value_cols, strategy, chunk_bins=chunk_bins, beside=beside)
     labelled = freq.attach_label(filled, ORD, time_col)
-    cols = [*keys, time_col, *value_cols] + ([ORD] if keep_ordinal else [])
+    cols = [*keys, time_col, *value_cols, *[filled_name(v, how) for how in beside for v in value_cols]] + ([ORD] if keep_ordinal else [])
     return labelled.select(*cols)

@@ -74,7 +74,8 @@ def _trailing_moments(df: DataFrame, keys: Sequence[str], ordinal_col: str, x_co
     slots = F.when(in_halo, F.array(F.col(_SLOT), F.col(_SLOT) + 1)).otherwise(F.array(F.col(_SLOT)))
     # One exchange by (key, chunk) serves the windows by chunk and by block. Its number is given, since the windows
     # need many times the memory of the small, well compressed rows by whose size Spark would put partitions together.
-    parts = TASKS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each row takes more memory with more columns, so every second column adds as many tasks again.
+    parts = TASKS_PER_PARTITION * ((len(x_cols) + 1) // 2) * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     df = df.select("*", F.explode(slots).alias(_CHUNK)).repartition(parts, *keys, _CHUNK)
 
     block = Window.partitionBy(*keys, _CHUNK, _BLOCK)

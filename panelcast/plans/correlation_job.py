@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.frequency import Frequency, frequency
 from panelcast.operators.align import join_small
 from panelcast.operators.buckets import bucket_count_value, bucket_of
-from panelcast.operators.resample import ORD, Fill, bin_sums, resample
+from panelcast.operators.resample import ORD, Fill, bin_sums, filled_name, resample
 from panelcast.operators.rolling import rolling_corr
 from panelcast.session import shared_dir
 from panelcast.sources.export import export_csv
@@ -87,18 +87,22 @@ def correlate_panel(dense: DataFrame, market_on_bins: DataFrame, freq: Frequency
 
 def correlations(company: DataFrame, market: DataFrame, freq="B", strategy=Fill.LINEAR, window: int = TWO_YEARS,
                  value_cols: Sequence[str] = ("returns",), market_mode: str = "date", narrow: bool = True,
-                 market_rows: int | None = None, keys: Sequence[str] = ("companyid",)) -> DataFrame:
+                 market_rows: int | None = None, keys: Sequence[str] = ("companyid",), beside: Sequence[Fill] = (),
+                 require_all: bool = True) -> DataFrame:
     """The job's result without the store and export: complete-window correlations as float.
 
     Filled values are narrowed to float exactly as the store keeps them, so
-    this equals what the job computes from its stored panel.
+    this equals what the job computes from its stored panel. Strategies in ``beside`` go through
+    the same resample and windows and add a column each. ``require_all=False`` keeps rows with
+    any correlation.
     """
     freq = frequency(freq)
-    dense = resample(company, freq, strategy, keys, value_cols=value_cols, keep_ordinal=True)
+    dense = resample(company, freq, strategy, keys, value_cols=value_cols, keep_ordinal=True, beside=beside)
+    value_cols = [*value_cols, *[filled_name(v, how) for how in beside for v in value_cols]]
     if narrow:
         dense = dense.select(*keys, "date", ORD, *[F.col(v).cast("float").alias(v) for v in value_cols])
     mk = market_bins(market, freq, market_mode)
-    corr = correlate_panel(dense, mk, freq, window, value_cols, keys, market_rows=market_rows)
+    corr = correlate_panel(dense, mk, freq, window, value_cols, keys, market_rows=market_rows, require_all=require_all)
     return corr.select(*keys, "date", *[F.col(v).cast("float").alias(v) for v in value_cols])
 
 

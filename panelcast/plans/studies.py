@@ -9,9 +9,9 @@ from panelcast.functions.values import float_finite_or_null
 from panelcast.operators.align import align_market
 from panelcast.operators.cross_section import mean_of_others, ranked
 from panelcast.operators.exponential import exponential_corr
-from panelcast.operators.resample import ORD, Fill, resample
+from panelcast.operators.resample import ORD, Fill, filled_name, resample
 from panelcast.operators.rolling import rolling_corr
-from panelcast.plans.correlation_job import TWO_YEARS, correlate_panel, correlations, market_bins
+from panelcast.plans.correlation_job import TWO_YEARS, correlations
 from panelcast.plans.daily import ALIGN_MARKET_SQL, RESAMPLE_INTERPOLATE_SQL, RESAMPLE_ZERO_FILL_SQL
 from panelcast.plans.jobs import MARKET_CORRELATION_JOB_SQL, NA_FILL_CORRELATION_SQL, ZERO_FILL_CORRELATION_SQL, job_sql
 from panelcast.sources.tables import check_unique_dates, load_company_returns, load_market_returns, read_table
@@ -90,19 +90,13 @@ def fill_strategy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each company's market correlations depend on the way days without a value are filled.
 
     One row per company and strategy, also where no window is complete. ``shift`` is the mean
-    distance from the interpolated panel's correlation over the dates that have both. Zero fill
-    is the unfilled panel with zeros for nulls, so both go through one resample and one window.
+    distance from the interpolated panel's correlation over the dates that have both. All
+    strategies share one resample and one window, so a date's correlations come in one row.
     """
     company, market = load_company_returns(spark, tables_dir), load_market_returns(spark, tables_dir, check=False)
-    market_rows = check_unique_dates(market)
-    gaps = (resample(company, "B", Fill.NA, keep_ordinal=True)
-            .select("companyid", "date", ORD, F.col("returns").cast("float").alias("na"))
-            .withColumn("zero", F.coalesce("na", F.lit(0).cast("float"))))
-    plain = correlate_panel(gaps, market_bins(market, "B", "date"), "B", TWO_YEARS, ["na", "zero"], market_rows=market_rows, require_all=False)
-    linear = correlations(company, market, market_rows=market_rows).withColumnRenamed("returns", "linear")
-    value = lambda name: F.max(F.col(name).cast("float")).cast("double").alias(name)
-    by_date = (plain.select("companyid", "date", "na", "zero").unionByName(linear, allowMissingColumns=True)
-               .groupBy("companyid", "date").agg(value("na"), value("zero"), value("linear")))
+    found = correlations(company, market, market_rows=check_unique_dates(market), beside=(Fill.ZERO, Fill.NA), require_all=False)
+    names = {"linear": "returns", "zero": filled_name("returns", Fill.ZERO), "na": filled_name("returns", Fill.NA)}
+    by_date = found.select("companyid", *[F.col(c).cast("double").alias(name) for name, c in names.items()])
     strategies = {"zero-fill": "zero", "na-fill": "na", "interpolate-linear": "linear"}
     summary = lambda label, name: F.struct(
         F.lit(label).alias("strategy"), F.count(name).alias("windows"), F.min(name).alias("lowest"), F.avg(name).alias("average"),

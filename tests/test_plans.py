@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from panelcast.plans import daily, jobs
+from panelcast.plans import daily, jobs, studies
 from panelcast.sources.store import read_company
 
 
@@ -28,6 +28,12 @@ def test_market_is_broadcast(spark, sf0001):
     assert "SortMergeJoin" not in plan
 
 
+def test_fill_strategies_share_one_window_pass(spark, sf0001):
+    plan = plan_text(studies.fill_strategy_comparison(spark, sf0001))
+    assert sum("Window [lag(" in line for line in plan.splitlines()) == 1
+    assert not re.search(r"Exchange hashpartitioning\(companyid#\d+L, date#", plan)  # a date's correlations are never brought together
+
+
 def test_single_company_read_prunes_to_its_bucket(spark, sf0001, tmp_out):
     from panelcast.plans.correlation_job import build_store
     from panelcast.sources.tables import load_company_returns

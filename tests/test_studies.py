@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.cross_section import mean_of_others, ranked
 from panelcast.operators.exponential import exponential_corr
-from panelcast.operators.resample import ORD, Fill, fill_bins
+from panelcast.operators.resample import ORD, Fill, fill_bins, resample
 from panelcast.plans.reports import describe_store, faulty_days, with_position
 from panelcast.plans.studies import restated
 from panelcast.sources.store import read_store, write_store
@@ -85,6 +85,18 @@ def test_only_the_last_restatement_counts(spark):
     assert sorted(map(tuple, found), key=str) == [(1, day(1), 5.5), (1, day(2), 2.0), (1, day(2), 2.0), (2, day(1), None), (3, day(7), None)]
 
 
+@pytest.mark.parametrize("main", list(Fill))
+def test_strategies_beside_equal_those_alone(spark, main):
+    rows = [(1, D(2023, 3, 1), None), (1, D(2023, 3, 3), 1.0), (1, D(2023, 3, 3), 1.0), (1, D(2023, 3, 9), NAN), (1, D(2023, 3, 15), 4.0), (1, D(2023, 3, 21), None),
+            (2, D(2023, 3, 4), INF), (3, D(2023, 3, 4), 5.0), (None, D(2023, 3, 1), 1.0), (1, None, 1.0)]
+    panel = spark.createDataFrame(rows, "companyid long, date date, returns double")
+    found = {(r.companyid, r.date): r for r in resample(panel, "B", main, chunk_bins=4, beside=tuple(Fill)).collect()}
+    for how in Fill:
+        alone = {(r.companyid, r.date): r.returns for r in resample(panel, "B", how, chunk_bins=4).collect()}
+        assert alone == {at: r[f"returns_{how.name.lower()}"] for at, r in found.items()}
+        assert how is not main or alone == {at: r.returns for at, r in found.items()}
+
+
 def test_one_day_per_fault(spark):
     days = {1: [0.1], 2: [None], 3: [NAN, NAN], 6: [INF, -INF], 7: [0.1, 0.1], 8: [0.0, -0.0], 9: [0.1, 0.2], 10: [None, NAN, INF, 0.5, None], 11: [0.3]}
     rows = [(1, D(2023, 3, d), v) for d, values in days.items() for v in values]
