correlation_revision_report: keep the returns before and after restating in one row

Symptom: Reporting revised correlations shuffled 544 MB (644 MB read) for 0.03 GB of input.
Evidence: The panel was filled and windowed once for each version, so nearly every company day was shuffled twice: 256 MB of the total went to the rolling windows.
Fix: The two versions are value columns of one panel. Dates after a company's own last row are left out of the version before, as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1446 -> 1086 s, shuffle 5.19 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.66 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 252 MB; at 6 GB of input CPU 6904 -> 4540 s, shuffle 35.14 -> 25.60 GB, spill 0.13 -> 0.12 GB, read 1.82 -> 2.27 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 975 -> 942 MB; with hot keys, at 1 GB of input CPU 1332 -> 943 s, shuffle 4.94 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.66 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 369 -> 244 MB.

@@ -52,15 +52,20 @@ def restated(company: DataFrame, late: DataFrame) -> DataFrame:
 def correlation_revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market correlations before and after late rows restate the panel, for the companies that have any.
 
-    Both versions of these companies go through one run, told apart by a key of their own.
+    Both versions of these companies are value columns of one panel, so they share its rows. Late
+    rows may go on after a company's own last one, where there is nothing before them to report.
     """
     late = read_table(spark, tables_dir, "late_returns").withColumn("companyid", F.col("companyid").cast("long"))
     company = load_company_returns(spark, tables_dir).join(late.select("companyid").distinct(), "companyid", "left_semi")
     versions = company.withColumn("version", F.lit("before")).unionByName(restated(company, late).withColumn("version", F.lit("after")))
     market = load_market_returns(spark, tables_dir, check=False)
-    found = correlations(versions, market, market_rows=check_unique_dates(market), keys=("companyid", "version"))
-    value = lambda version: F.max(F.when(F.col("version") == version, F.col("returns"))).alias(f"returns_{version}")
-    return found.groupBy("companyid", "date").agg(value("before"), value("after"))
+    value = lambda version: F.when(F.col("version") == version, F.col("returns")).alias(version)
+    panel = versions.select("companyid", "date", value("before"), value("after"))
+    found = correlations(panel, market, value_cols=("before", "after"), market_rows=check_unique_dates(market), require_all=False)
+    own = company.groupBy("companyid").agg(F.max("date").alias("last"))
+    return (found.join(own, "companyid", "left")
+            .select("companyid", "date", F.when(F.col("date") <= F.col("last"), F.col("before")).alias("returns_before"), F.col("after").alias("returns_after"))
+            .where("returns_before is not null or returns_after is not null"))
 
 
 def _month(date: str) -> Column:

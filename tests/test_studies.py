@@ -14,7 +14,7 @@ from panelcast.operators.cross_section import mean_of_others, ranked
 from panelcast.operators.exponential import exponential_corr
 from panelcast.operators.resample import ORD, Fill, fill_bins, resample
 from panelcast.plans.reports import describe_store, faulty_days, with_position
-from panelcast.plans.studies import restated
+from panelcast.plans.studies import correlation_revision_report, restated
 from panelcast.sources.store import read_store, write_store
 
 D = dt.date
@@ -85,6 +85,24 @@ def test_only_the_last_restatement_counts(spark):
     assert sorted(map(tuple, found), key=str) == [(1, day(1), 5.5), (1, day(2), 2.0), (1, day(2), 2.0), (2, day(1), None), (3, day(7), None)]
 
 
+def test_revisions_share_rows_but_keep_their_own_spans(spark, tmp_out):
+    rng = random.Random(6)
+    days = [d for d in (D(2020, 1, 1) + dt.timedelta(i) for i in range(900)) if d.weekday() < 5]
+    at, own, end = dt.datetime(2023, 1, 1), 540, 560
+    company = [(c, d, rng.gauss(0, 1)) for c in (1, 2) for d in days[:own]] + [(1, days[own], None), (None, days[0], 1.0)]
+    late = [(1, d, rng.gauss(0, 1), at) for d in days[own + 5 : end]] + [(3, d, rng.gauss(0, 1), at) for d in days[:530]] + [(1, days[9], None, at), (None, days[0], 1.0, at)]
+    for name, rows, columns in (("company", company, "companyid long, date date, returns double"), ("market", [(d, rng.gauss(0, 1)) for d in days], "date date, returns double"),
+                                ("late", late, "companyid long, date date, returns double, arrived_at timestamp")):
+        spark.createDataFrame(rows, columns).write.parquet(f"{tmp_out}/{name}_returns.parquet")
+    report = correlation_revision_report(spark, tmp_out)
+    found = {(r.companyid, r.date): r for r in report.collect()}
+    assert {at for at, r in found.items() if r.returns_before is not None} == {(1, d) for d in days[523 : own + 1]}
+    assert {at for at, r in found.items() if r.returns_after is not None} == {(1, d) for d in days[523:end]} | {(3, d) for d in days[523:530]}
+    assert len(found) == report.count() == end - 523 + 7
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "version" not in "".join(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)  # one row for both
+
+
 @pytest.mark.parametrize("main", list(Fill))
 def test_strategies_beside_equal_those_alone(spark, main):
     rows = [(1, D(2023, 3, 1), None), (1, D(2023, 3, 3), 1.0), (1, D(2023, 3, 3), 1.0), (1, D(2023, 3, 9), NAN), (1, D(2023, 3, 15), 4.0), (1, D(2023, 3, 21), None),
